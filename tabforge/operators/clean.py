@@ -65,24 +65,22 @@ def map_values(c: Column, mapping: dict, default=None) -> Column:
 def unify_case(df: DataFrame, cols: list[str]) -> DataFrame:
     """Spell each case-insensitive level as most of its rows do (ties: the spelling that sorts first).
 
-    The spelling table (one row per distinct spelling) is built with one
-    aggregate over all columns and joined back per column; AQE broadcasts it
-    when it is small.
+    The spelling table (one row per distinct lower-cased level) comes from one
+    aggregate over all columns; it is applied as a size-checked literal map,
+    or joined when it is large.
     """
     if not cols:
         return df
+    from tabforge.operators.encode import apply_lookup
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), q(c).alias("v")) for c in cols])).alias("x")) \
              .select("x.c", "x.v").where(F.col("v").isNotNull())
     counts = long.groupBy("c", F.lower("v").alias("k"), "v").agg(F.count(F.lit(1)).alias("n"))
     pick = Window.partitionBy("c", "k").orderBy(F.col("n").desc(), F.col("v").asc())
-    spelling = counts.withColumn("_r", F.row_number().over(pick)).where("_r = 1").select("c", "k", F.col("v").alias("canon"))
-    out = df
-    for c in cols:
-        m = spelling.where(F.col("c") == c).select(F.col("k").alias(f"_k_{c}"), F.col("canon").alias(f"_canon_{c}"))
-        out = (out.join(m, F.lower(q(c)) == F.col(f"_k_{c}"), "left")
-                  .withColumn(c, F.coalesce(F.col(f"_canon_{c}"), q(c)))
-                  .drop(f"_k_{c}", f"_canon_{c}"))
-    return out
+    spelling = counts.withColumn("_r", F.row_number().over(pick)).where("_r = 1").select(
+        F.concat(F.lit("_low_"), F.col("c")).alias("column_name"), F.col("k").alias("level"), F.col("v").alias("canon"))
+    keyed = df.withColumns({f"_low_{c}": F.lower(q(c)) for c in cols})
+    mapped = apply_lookup(keyed, spelling, [f"_low_{c}" for c in cols], "canon")
+    return mapped.withColumns({c: F.coalesce(F.col(f"_low_{c}"), q(c)) for c in cols}).drop(*[f"_low_{c}" for c in cols])
 
 
 def clean_text(df: DataFrame, cols: list[str], missing: tuple = ("?", "")) -> DataFrame:

@@ -1,16 +1,16 @@
 """Categorical encoders fitted on a training table.
 
 Fitted state is a small lookup DataFrame (level -> code, share or encoding)
-computed by one aggregate over the training rows and joined to the scored
-rows; AQE broadcasts it when its measured size is small and falls back to a
-shuffle join otherwise. Out-of-fold encoders aggregate by (level, fold) once
+computed by one aggregate over the training rows. A lookup of at most
+`MAP_LIMIT` entries (counted) is applied as a literal map inside one
+projection; a larger one is joined to the scored rows. Out-of-fold encoders aggregate by (level, fold) once
 and obtain each row's out-of-fold statistic by subtracting its own fold's
 share from the level total, so no fold is rescanned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.operators.clean import q
@@ -28,13 +28,37 @@ def fit_label_codes(train: DataFrame, cols: list[str]) -> DataFrame:
     return levels.select("column_name", "level", code.cast("int").alias("code"))
 
 
+# Lookups up to this many entries are applied as literal maps inside one projection;
+# larger ones are joined (AQE then picks broadcast or shuffle by measured size).
+MAP_LIMIT = 20_000
+
+
+def literal_map(pairs: dict) -> Column:
+    return F.create_map(*[x for k, v in pairs.items() for x in (F.lit(k), F.lit(v))])
+
+
 def apply_lookup(df: DataFrame, lookup: DataFrame, cols: list[str], value_col: str, default=None,
                  out_type: str | None = None, suffix: str = "") -> DataFrame:
     """Replace (or add with `suffix`) each column by its looked-up value; misses get `default`."""
+    small = lookup.where(F.col("column_name").isin(*cols)).select("column_name", "level", value_col)
+    rows = small.limit(MAP_LIMIT + 1).collect()
+    if len(rows) <= MAP_LIMIT:
+        by_col: dict[str, dict] = {c: {} for c in cols}
+        for r in rows:
+            if r["level"] is not None:
+                by_col[r["column_name"]][r["level"]] = r[value_col]
+        exprs = {}
+        for c in cols:
+            m = by_col[c]
+            val = F.try_element_at(literal_map(m), q(c).cast("string")) if m else F.lit(None)
+            if default is not None:
+                val = F.coalesce(val, F.lit(default))
+            exprs[c + suffix] = val.cast(out_type) if out_type else val
+        return df.withColumns(exprs)
     out = df
     for c in cols:
-        lk = lookup.where(F.col("column_name") == c).select(F.col("level").alias(f"_lv_{c}"),
-                                                            F.col(value_col).alias(f"_val_{c}"))
+        lk = small.where(F.col("column_name") == c).select(F.col("level").alias(f"_lv_{c}"),
+                                                           F.col(value_col).alias(f"_val_{c}"))
         val = F.col(f"_val_{c}") if default is None else F.coalesce(F.col(f"_val_{c}"), F.lit(default))
         if out_type:
             val = val.cast(out_type)

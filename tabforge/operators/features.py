@@ -142,36 +142,52 @@ def yeo_johnson_expr(x: Column, lam: float) -> Column:
     return F.when(x >= 0, pos).otherwise(neg)
 
 
-def fit_yeo_johnson(train: DataFrame, cols: list[str], lo: float = -5.0, hi: float = 5.0, points: int = 41,
+def yeo_johnson_column(x: Column, lam: Column) -> Column:
+    """Yeo-Johnson transform with lambda given as a column (one compiled expression for any lambda)."""
+    x = x.cast("double")
+    pos = F.when(F.abs(lam) < 1e-12, F.log1p(x)).otherwise((F.pow(x + 1.0, lam) - 1.0) / lam)
+    neg = F.when(F.abs(lam - 2.0) < 1e-12, -F.log1p(-x)).otherwise(-(F.pow(-x + 1.0, F.lit(2.0) - lam) - 1.0) / (F.lit(2.0) - lam))
+    return F.when(x >= 0, pos).otherwise(neg)
+
+
+def fit_yeo_johnson(train: DataFrame, cols: list[str], lo: float = -5.0, hi: float = 5.0, points: int = 21,
                     rounds: int = 4) -> dict[str, float]:
     """Maximum-likelihood lambda per column by successively finer grids.
 
-    Each round is one aggregate: the population variance of the transformed
-    values for every (column, candidate lambda), plus the lambda-free Jacobian
-    sum. The log-likelihood is -n/2 ln(var) + (lambda - 1) * sum(sign(x) ln(|x| + 1)).
+    Each round is one grouped aggregate: every row is paired with each
+    (column, candidate lambda) of the round's grids by an explode, and the
+    population variance of the transformed values is aggregated per pair
+    (partial aggregation keeps the shuffle at one row per pair and task).
+    The log-likelihood is -n/2 ln(var) + (lambda - 1) * sum(sign(x) ln(|x| + 1));
+    each round narrows every column's range to one grid step around its best
+    candidate.
     """
     base = train.agg(*[F.count(q(c)).alias(f"n{i}") for i, c in enumerate(cols)],
                      *[F.sum(F.signum(q(c).cast("double")) * F.log1p(F.abs(q(c).cast("double")))).alias(f"j{i}")
                        for i, c in enumerate(cols)]).first()
     ranges = {c: (lo, hi) for c in cols}
-    best: dict[str, float] = {}
+    best = {c: 1.0 for c in cols}
+    values = F.array(*[q(c).cast("double") for c in cols])
     for _ in range(rounds):
         grids = {c: [ranges[c][0] + (ranges[c][1] - ranges[c][0]) * k / (points - 1) for k in range(points)] for c in cols}
-        aggs = [F.var_pop(yeo_johnson_expr(q(c), lam)).alias(f"v{i}_{k}")
-                for i, c in enumerate(cols) for k, lam in enumerate(grids[c])]
-        r = train.agg(*aggs).first()
-        for i, c in enumerate(cols):
+        pairs = F.array(*[F.struct(F.lit(i).alias("ci"), F.lit(float(lam)).alias("lam"))
+                          for i, c in enumerate(cols) for lam in grids[c]])
+        long = train.select(values.alias("_xs"), F.explode(pairs).alias("_p")).select(
+            F.col("_p.ci").alias("ci"), F.col("_p.lam").alias("lam"), F.element_at("_xs", F.col("_p.ci") + 1).alias("x"))
+        rows = long.where(F.col("x").isNotNull()).groupBy("ci", "lam").agg(
+            F.var_pop(yeo_johnson_column(F.col("x"), F.col("lam"))).alias("v")).collect()
+        scored: dict[int, list] = {}
+        for r in rows:
+            v = r["v"]
+            if v is None or not (v > 0) or math.isinf(v):
+                continue
+            i = r["ci"]
             n, jac = base[f"n{i}"], base[f"j{i}"] or 0.0
-            scored = []
-            for k, lam in enumerate(grids[c]):
-                v = r[f"v{i}_{k}"]
-                if v is None or not (v > 0) or math.isinf(v):
-                    continue
-                scored.append((-n / 2.0 * math.log(v) + (lam - 1.0) * jac, -k, lam))
-            if not scored:
-                best[c] = best.get(c, 1.0)
+            scored.setdefault(i, []).append((-n / 2.0 * math.log(v) + (r["lam"] - 1.0) * jac, -r["lam"], r["lam"]))
+        for i, c in enumerate(cols):
+            if i not in scored:
                 continue
-            _, _, lam_best = max(scored)
+            lam_best = max(scored[i])[2]
             best[c] = lam_best
             step = (ranges[c][1] - ranges[c][0]) / (points - 1)
             ranges[c] = (max(lo, lam_best - step), min(hi, lam_best + step))

@@ -200,10 +200,10 @@ def association_matrix(df: DataFrame, numeric: list[str], categorical: list[str]
         per_level = long.groupBy("cat", "num", "level").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"),
                                                             F.sum(F.col("v") * F.col("v")).alias("ss"))
         tot = per_level.groupBy("cat", "num").agg(
-            F.sum("n").alias("N"), F.sum("s").alias("S"), F.sum("ss").alias("SS"),
+            F.sum("n").alias("_tn"), F.sum("s").alias("_ts"), F.sum("ss").alias("_tss"),
             F.sum(F.col("s") * F.col("s") / F.col("n")).alias("between_raw"))
-        eta = tot.select("cat", "num", (F.col("SS") - F.col("S") * F.col("S") / F.col("N")).alias("sst"),
-                         (F.col("between_raw") - F.col("S") * F.col("S") / F.col("N")).alias("ssb"))
+        eta = tot.select("cat", "num", (F.col("_tss") - F.col("_ts") * F.col("_ts") / F.col("_tn")).alias("sst"),
+                         (F.col("between_raw") - F.col("_ts") * F.col("_ts") / F.col("_tn")).alias("ssb"))
         for r in eta.collect():
             val = (max(r["ssb"], 0.0) / r["sst"]) ** 0.5 if r["sst"] and r["sst"] > 0 else None
             if val is not None:
@@ -221,13 +221,12 @@ def association_matrix(df: DataFrame, numeric: list[str], categorical: list[str]
         tot = F.sum("n").over(n_ab)
         marg_a = F.sum("n").over(Window.partitionBy("a", "b", "va"))
         marg_b = F.sum("n").over(Window.partitionBy("a", "b", "vb"))
-        cells = joint.select("a", "b", "va", "vb", "n", tot.alias("N"), marg_a.alias("na"), marg_b.alias("nb"))
+        cells = joint.select("a", "b", "va", "vb", "n", tot.alias("_tot"), marg_a.alias("_na"), marg_b.alias("_nb"))
         ent = cells.groupBy("a", "b").agg(
             # H(a|b) = -sum p(a,b) ln(p(a,b)/p(b))
-            (-F.sum((F.col("n") / F.col("N")) * F.log(F.col("n") / F.col("nb")))).alias("h_cond"),
-            F.first("N").alias("N"))
-        ha = cells.select("a", "b", "va", "na", "N").distinct().groupBy("a", "b").agg(
-            (-F.sum((F.col("na") / F.col("N")) * F.log(F.col("na") / F.col("N")))).alias("h_a"))
+            (-F.sum((F.col("n") / F.col("_tot")) * F.log(F.col("n") / F.col("_nb")))).alias("h_cond"))
+        ha = cells.select("a", "b", "va", "_na", "_tot").distinct().groupBy("a", "b").agg(
+            (-F.sum((F.col("_na") / F.col("_tot")) * F.log(F.col("_na") / F.col("_tot")))).alias("h_a"))
         for r in ent.join(ha, ["a", "b"]).collect():
             val = (r["h_a"] - r["h_cond"]) / r["h_a"] if r["h_a"] and r["h_a"] > 0 else None
             results.append((r["a"], r["b"], "theil_u", val))

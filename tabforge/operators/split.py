@@ -97,4 +97,5 @@ def with_occurrence(df: DataFrame, cols: list[str] | None = None, salts: int = 6
     before = Window.partitionBy(*[q(c) for c in cols]).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_m").over(before), F.lit(0)))
     spread = offsets.repartition(*[q(c) for c in cols], "_salt")
-    return spread.select(*[q(c) for c in cols], F.explode(F.sequence(F.col("_off") + 1, F.col("_off") + F.col("_m"))).cast("int").alias(col))
+    exploded = spread.select(*[q(c) for c in cols], F.explode(F.sequence(F.col("_off") + 1, F.col("_off") + F.col("_m"))).alias(col))
+    return exploded.withColumn(col, F.col(col).cast("int"))
