@@ -1,0 +1,32 @@
+"""Size estimates from the optimized plan, without running a job.
+
+Used only to choose between equivalent execution paths (in-memory versus
+distributed); results never depend on them. Parquet scans report their file
+size, so estimates are available before any data is read.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def estimated_rows(df: DataFrame) -> int:
+    """Row count from plan statistics when known, else size / row width; counts only as a last resort."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        rc = stats.rowCount()
+        if rc.isDefined():
+            return int(rc.get().toString())
+        size = int(stats.sizeInBytes().toString())
+        width = max(int(df._jdf.schema().defaultSize()), 1)
+        # compressed columnar files decode to several times their size on disk
+        return max(1, size * 4 // width)
+    except Exception:
+        return df.count()

@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.functions.plan_stats import estimated_rows
+
 
 def bucket_bits(n_rows: int, rows_per_bucket: int = 1 << 17, max_bits: int = 24) -> int:
     if n_rows <= rows_per_bucket:
@@ -32,7 +34,7 @@ def exact_rank(df: DataFrame, by: list[str], order_col: str, tiebreak: list[str]
     """
     by = list(by)
     if bits is None:
-        bits = bucket_bits(df.count(), rows_per_bucket)
+        bits = bucket_bits(estimated_rows(df), rows_per_bucket)
     bucket = F.shiftrightunsigned(F.col(order_col), 32 - bits) if bits > 0 else F.lit(0).cast("bigint")
     tagged = df.withColumn("_bkt", bucket)
     counts = tagged.groupBy(*by, "_bkt").agg(F.count(F.lit(1)).alias("_bn"))
