@@ -28,19 +28,31 @@ from tabforge.operators.metrics import argmax_label
 FEATURES = "features"
 
 
+# Target size of one training partition; learners run one task per partition per pass.
+PARTITION_BYTES = 64 << 20
+
+
 def training_frame(df: DataFrame) -> DataFrame:
-    """Training input spread over at least the session's default parallelism, persisted.
+    """Training input sized to about PARTITION_BYTES per partition, persisted.
 
-    A small table read from one file arrives as one partition, which would make
-    every learner iteration single-task; larger inputs are left as they are.
+    Iterative learners launch several jobs per iteration, so on small inputs
+    task overhead dominates and one partition is fastest; large inputs keep
+    (or get) enough partitions to use the cluster. The size comes from the
+    plan estimate, not from a job.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
+    from tabforge.functions.plan_stats import estimated_bytes
+    size = estimated_bytes(df) or 0
+    cap = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(1, min(cap, size // PARTITION_BYTES + 1)) if size < PARTITION_BYTES * cap else None
+    current = df.rdd.getNumPartitions()
+    if wanted is not None and current > wanted:
+        df = df.coalesce(wanted)
+    elif wanted is None and current < cap:
+        df = df.repartition(cap)
     return df.persist()
 
 
-def fit_all(pairs: list[tuple], max_workers: int = 4) -> list:
+def fit_all(pairs: list[tuple], max_workers: int = 8) -> list:
     """Fit several (estimator, DataFrame) pairs concurrently; Spark runs their jobs side by side."""
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=max_workers) as pool:

@@ -487,10 +487,16 @@ class CampaignPreprocessor:
         prep = self.prepare(df)
         return features.to_long(prep, self.key, self.feature_items(prep))
 
+    def column_names(self) -> list[str]:
+        """Positional column names of the wide output (feature names may hold dots or blanks)."""
+        return [f"_f{i}" for i in range(len(self.feature_names()))]
+
     def transform(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+        """Wide output: kept columns plus one double column per feature, named by `column_names()`."""
         prep = self.prepare(df)
         keep = [c for c in (keep or [self.key, self.label]) if c in prep.columns]
-        return prep.select(*[F.col(c) for c in keep], *[e.alias(n) for n, e in self.feature_items(prep)])
+        return prep.select(*[F.col(c) for c in keep],
+                           *[e.alias(n) for n, (_, e) in zip(self.column_names(), self.feature_items(prep))])
 
 
 def campaign_preprocess(spark: SparkSession, folder: str) -> DataFrame:
