@@ -233,8 +233,9 @@ class CensusEncodingChain:
         grouped = encode.apply_lookup(df, rare, texts, "value")
         freq = st.where(F.col("step") == "frequency").select("column_name", "level", F.col("value").alias("share"))
         encoded = encode.apply_lookup(grouped, freq, texts, "share", out_type="double")
+        bin_cols = [c for c in self.BIN_COLUMNS if c in edges] + sorted(c for c in edges if c not in self.BIN_COLUMNS)
         binned = encoded.withColumns({f"{c}_bin": features.quantile_code(F.col(c), [e for _, e in sorted(edges[c])]).cast("double")
-                                      for c in edges})
+                                      for c in bin_cols})
         binned = binned.drop(*[c for c in dropped if c in binned.columns])
         return binned.withColumns({c: features.standardize(F.col(c), means[c], stds[c]) for c in means if c in binned.columns})
 
