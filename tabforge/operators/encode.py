@@ -67,6 +67,23 @@ def apply_lookup(df: DataFrame, lookup: DataFrame, cols: list[str], value_col: s
     return out
 
 
+def fit_level_counts(train: DataFrame, cols: list[str]) -> dict[str, dict[str, int]]:
+    """{column: {level: rows}} over non-null levels, from one aggregate (modes and vocabularies)."""
+    rows = _levels_long(train, cols).where(F.col("level").isNotNull()).groupBy("column_name", "level").agg(
+        F.count(F.lit(1)).alias("n")).collect()
+    out: dict[str, dict[str, int]] = {c: {} for c in cols}
+    for r in rows:
+        out[r["column_name"]][r["level"]] = r["n"]
+    return out
+
+
+def mode_of(counts: dict[str, int]) -> str | None:
+    """Most frequent level; ties take the smallest in binary string order."""
+    if not counts:
+        return None
+    return min(counts, key=lambda lv: (-counts[lv], lv.encode("utf-8")))
+
+
 def fit_vocabulary(train: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null levels per column (the fitted state of a one-hot encoder)."""
     rows = _levels_long(train, cols).where(F.col("level").isNotNull()).distinct().collect()

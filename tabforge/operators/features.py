@@ -115,6 +115,33 @@ def fit_moments(train: DataFrame, cols: list[str]) -> dict[str, dict[str, float]
     return {c: {"mean": r[f"m{i}"], "std": r[f"s{i}"], "min": r[f"lo{i}"], "max": r[f"hi{i}"]} for i, c in enumerate(cols)}
 
 
+def fit_sums(train: DataFrame, cols: list[str]) -> dict[str, dict]:
+    """Rows, non-null count, mean and population variance of each column (one aggregate)."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(cols):
+        x = q(c).cast("double")
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
+    r = train.agg(*aggs).first()
+    return {c: {"rows": r["_rows"], "n": r[f"n{i}"], "mean": r[f"m{i}"], "var": r[f"v{i}"]} for i, c in enumerate(cols)}
+
+
+def imputed_moments(s: dict, fill: float | None) -> dict:
+    """Mean and population std after filling the missing cells of a column with `fill`.
+
+    Combines the non-null group (n, mean, var) with the filled group (rows - n
+    copies of `fill`, variance 0) by the parallel-variance formula.
+    """
+    n, rows = s["n"] or 0, s["rows"] or 0
+    k = rows - n if fill is not None else 0
+    if n == 0:
+        return {"mean": fill, "std": 0.0 if fill is not None else None}
+    mean_a, var_a = s["mean"], s["var"] or 0.0
+    total = n + k
+    mean = (n * mean_a + k * (fill or 0.0)) / total
+    m2 = var_a * n + (n * k / total) * ((fill or 0.0) - mean_a) ** 2 if k else var_a * n
+    return {"mean": mean, "std": math.sqrt(max(m2 / total, 0.0))}
+
+
 def standardize(c: Column, mean: float, std: float) -> Column:
     """(x - mean) / std with a zero (or undefined) std dividing by 1."""
     s = std if std not in (None, 0.0) and not math.isnan(std) else 1.0

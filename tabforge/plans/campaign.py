@@ -362,14 +362,12 @@ def permutation_importance(df: DataFrame, key: str, label: str, feats: list[str]
     ones = df.select(q(key), F.lit(1).alias("_one"))
     by_key = running_sum(ones, key, ["_one"]).select(q(key), F.col("cum__one").cast("bigint").alias("_pos"))
     base = df.join(by_key, key)
-    shuffled = None
-    for r in range(repeats):
-        drawn = (df.select(q(key), *[q(c) for c in feats])
-                   .withColumn("_h", hash32(str(r), key))
-                   .withColumn("_md5", F.md5(F.concat(F.lit(f"{r}:"), q(key).cast("string")))))
-        rk = exact_rank(drawn, [], "_h", ["_md5"], rank_col="_pos").select(
-            F.lit(r).alias("_rep"), "_pos", *[F.col(c).alias(f"_sh_{c}") for c in feats])
-        shuffled = rk if shuffled is None else shuffled.unionByName(rk)
+    # all repeats ranked in one pipeline: rank by md5(r:key) within each repeat r
+    reps = df.select(q(key), *[q(c) for c in feats], F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("_rep"))
+    drawn = (reps.withColumn("_h", hash32(F.col("_rep"), key))
+                 .withColumn("_md5", F.md5(F.concat(F.col("_rep").cast("string"), F.lit(":"), q(key).cast("string")))))
+    shuffled = exact_rank(drawn, ["_rep"], "_h", ["_md5"], rank_col="_pos").select(
+        "_rep", "_pos", *[F.col(c).alias(f"_sh_{c}") for c in feats])
     joined = base.join(shuffled, "_pos")
     aggs = [F.count(F.lit(1)).alias("_n"), F.count_if(predict({c: q(c) for c in feats}) == q(label)).alias("_base")]
     for c in feats:
@@ -458,15 +456,20 @@ class CampaignPreprocessor:
         return out
 
     def fit(self, train: DataFrame) -> "CampaignPreprocessor":
+        """Three independent aggregates, submitted together: medians, numeric moments and level counts."""
+        from concurrent.futures import ThreadPoolExecutor
         prep = self.prepare(train)
         self.numeric = clean.numeric_columns(prep, exclude=(self.key, self.label))
         self.categorical = clean.string_columns(prep)
-        self.medians = clean.fit_medians(prep, self.numeric)
-        imputed = clean.impute_constant(prep, {c: self.medians[c] for c in self.numeric})
-        self.moments = features.fit_moments(imputed, self.numeric)
-        self.modes = clean.fit_modes(prep, self.categorical)
-        filled = clean.impute_modes(prep, self.modes)
-        self.vocab = encode.fit_vocabulary(filled, self.categorical)
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            medians = pool.submit(clean.fit_medians, prep, self.numeric)
+            sums = pool.submit(features.fit_sums, prep, self.numeric)
+            levels = pool.submit(encode.fit_level_counts, prep, self.categorical)
+            self.medians, raw_sums, counts = medians.result(), sums.result(), levels.result()
+        # moments of the median-imputed columns, from the non-null sums and the number of filled cells
+        self.moments = {c: features.imputed_moments(raw_sums[c], self.medians[c]) for c in self.numeric}
+        self.modes = {c: encode.mode_of(counts[c]) for c in self.categorical}
+        self.vocab = {c: sorted(counts[c]) for c in self.categorical}
         return self
 
     def feature_items(self, df: DataFrame) -> list[tuple[str, Column]]:
