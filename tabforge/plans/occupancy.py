@@ -135,7 +135,7 @@ def occupancy_best_times(spark: SparkSession, folder: str, low: float = LOW_BAND
                          top: int = 3) -> DataFrame:
     ci = add_calendar(clean_intervals(exports(spark, folder)))
     slots = ci.groupBy("location", "weekday", "hour").agg(F.avg("avg_utilization").alias("mean_utilization"))
-    order = Window.partitionBy("location").orderBy(F.col("mean_utilization").asc(), F.col("weekday"), F.col("hour"))
+    order = Window.partitionBy("location").orderBy(F.col("mean_utilization").asc_nulls_last(), F.col("weekday"), F.col("hour"))
     ranked = slots.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= top)
     return ranked.select("location", "rank", F.col("weekday").cast("int"), F.col("hour").cast("int"), "mean_utilization",
                          band(F.col("mean_utilization"), low, high).alias("band"))

@@ -18,24 +18,26 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        if math.isinf(v):
-            return ("inf", v > 0)
-        return round(v, 7)
     if isinstance(v, bool):
         return int(v)
     if hasattr(v, "item"):
         return _norm(v.item())
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, str(x)) for x in row)
+    def one(x):
+        if x is None:
+            return (0, "")
+        if isinstance(x, float):
+            return (1, "nan") if math.isnan(x) else (1, f"{x:.6g}")
+        return (1, str(x))
+    return tuple(one(x) for x in row)
 
 
-def close(a, b, tol=1e-7) -> bool:
+def close(a, b, tol=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
@@ -46,12 +48,18 @@ def close(a, b, tol=1e-7) -> bool:
 
 
 def compare(spark_rows: list[tuple], duck_rows: list[tuple]) -> str | None:
-    """None when both row multisets agree (floats within 1e-7); else a short description."""
+    """None when both row multisets agree (floats within 1e-9 relative); else a short description."""
     if len(spark_rows) != len(duck_rows):
         return f"row count {len(spark_rows)} != {len(duck_rows)}"
     a = sorted([tuple(_norm(x) for x in r) for r in spark_rows], key=_key)
     b = sorted([tuple(_norm(x) for x in r) for r in duck_rows], key=_key)
     for ra, rb in zip(a, b):
-        if len(ra) != len(rb) or not all(close(x, y) for x, y in zip(ra, rb)):
+        if len(ra) != len(rb) or not all(_close_any(x, y) for x, y in zip(ra, rb)):
             return f"first difference: {ra} vs {rb}"
     return None
+
+
+def _close_any(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close_any(x, y) for x, y in zip(a, b))
+    return close(a, b)
