@@ -120,8 +120,23 @@ def forest(n_trees: int = 100, max_depth: int = 12, min_leaf: int = 1, subset: s
     return rf
 
 
-def boosted(params: dict | None = None, weight_col: str | None = None, label: str = "label") -> GBTClassifier:
-    mapped = {"maxIter": 50, "maxDepth": 4, "stepSize": 0.1, "seed": 42}
+def checkpoint_interval(df: DataFrame | None) -> int:
+    """Iterations between lineage checkpoints of iterative learners.
+
+    Large inputs checkpoint every 10 iterations so a lost executor never replays
+    the whole boosting history; inputs the plan estimates below one partition
+    are cheap to recompute and skip the checkpoint writes.
+    """
+    if df is None:
+        return 10
+    from tabforge.functions.plan_stats import estimated_bytes
+    size = estimated_bytes(df)
+    return -1 if size is not None and size < PARTITION_BYTES else 10
+
+
+def boosted(params: dict | None = None, weight_col: str | None = None, label: str = "label",
+            data: DataFrame | None = None) -> GBTClassifier:
+    mapped = {"maxIter": 50, "maxDepth": 4, "stepSize": 0.1, "seed": 42, "checkpointInterval": checkpoint_interval(data)}
     mapped.update(boosting_params(params or {}))
     gbt = GBTClassifier(featuresCol=FEATURES, labelCol=label, **mapped)
     if weight_col:
@@ -151,7 +166,7 @@ class OneVsRestBoosting:
 
     def fit(self, df: DataFrame) -> "OneVsRestBoosting":
         data = training_frame(df.select(self.label, FEATURES))
-        pairs = [(boosted(self.params, label="_bin"),
+        pairs = [(boosted(self.params, label="_bin", data=data),
                   data.withColumn("_bin", (F.col(self.label) == F.lit(k)).cast("double"))) for k in self.classes]
         for k, m in zip(self.classes, fit_all(pairs, max_workers=len(self.classes))):
             self.models[k] = m
