@@ -68,8 +68,16 @@ def dedup_samples(samples: DataFrame) -> DataFrame:
 
 
 def interval_table(samples: DataFrame, spaces: DataFrame) -> DataFrame:
-    """Full batch computation: partials over deduplicated valid samples."""
-    return partials(valid_samples(dedup_samples(samples), spaces))
+    """Full batch computation: partials over deduplicated valid samples.
+
+    Copies of a sample are identical, so they share (space, interval): the rows
+    are shuffled once by that key, and both the per-sample deduplication and the
+    interval aggregate run on that one partitioning (no shuffle by sample_id).
+    """
+    valid = valid_samples(samples, spaces).repartition(*KEYS)
+    once = valid.groupBy(*KEYS, "sample_id").agg(F.first("occupancy").alias("occupancy"),
+                                                F.first("capacity").alias("capacity"))
+    return partials(once)
 
 
 def merge_partials(table: DataFrame, delta: DataFrame) -> DataFrame:
