@@ -27,6 +27,7 @@ SAMPLE_SCHEMA = StructType([
 ])
 
 KEYS = ["space_id", "interval_start"]
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def interval_start(ts: Column) -> Column:
@@ -144,6 +145,9 @@ def start_interval_stream(spark: SparkSession, source_dir: str, spaces: DataFram
     State (seen sample ids and running interval partials) lives in the
     checkpoint, so the query can be stopped and restarted at any point.
     """
+    # seen sample ids and interval partials grow with the data: keep them in RocksDB, not in the JVM heap
+    # (the provider is recorded in the checkpoint, so restarts keep using it)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = (spark.readStream.schema(SAMPLE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
                    .parquet(source_dir))
     deduped = stream.dropDuplicates(["sample_id"])
