@@ -237,8 +237,8 @@ def run_intake(spark: SparkSession, source: str, valid_out: str, quarantine_out:
     """Read, check and write valid rows (sentinels normalised) and quarantined rows with their reason."""
     checked = intake_checks(read_campaign(spark, source)).persist()
     valid = sentinels_to_null(checked.where("valid")).drop("reason", "valid")
-    valid.write.mode("overwrite").parquet(valid_out)
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_out)
+    valid.write.mode("errorifexists").parquet(valid_out)
+    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(quarantine_out)
     report = checked.select("id", "valid", "reason", "n_unknown", "prior_missing")
     return report
 

@@ -204,7 +204,7 @@ class CensusEncodingChain:
         return encode.apply_lookup(df, mapping.withColumnRenamed("encoded", "value"), cols, "value")
 
     def save(self, path: str) -> None:
-        self.state.write.mode("overwrite").parquet(path)
+        self.state.write.mode("errorifexists").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, **kw) -> "CensusEncodingChain":

@@ -66,7 +66,7 @@ def write_clean_intervals(spark: SparkSession, folder: str, out_path: str) -> di
     raw = exports(spark, folder)
     pairs = occupancy_duplicate_pairs(spark, folder).agg(F.count(F.lit(1)).alias("pairs"),
                                                         F.sum(F.col("copies") - 1).alias("removed")).first()
-    clean_intervals(raw).write.mode("overwrite").parquet(out_path)
+    clean_intervals(raw).write.mode("errorifexists").parquet(out_path)
     return {"duplicate_pairs": pairs["pairs"], "rows_removed": pairs["removed"] or 0}
 
 

@@ -1,8 +1,9 @@
 """Reading and writing tables.
 
-CSV with a header is the exchange format of the original notebooks; Parquet is
+CSV with a header is the exchange format of tabular contest data; Parquet is
 the format of stored tables. Reads accept a declared schema so column types are
-frozen rather than inferred from a sample.
+frozen rather than inferred from a sample. Writers refuse an existing target
+unless the caller asks for another save mode.
 """
 
 from __future__ import annotations
@@ -41,13 +42,13 @@ def from_records(spark: SparkSession, rows, schema=None) -> DataFrame:
 
 
 def write_predictions(df: DataFrame, id_col: str, pred_col: str, path: str, out_name: str | None = None,
-                      mode: str = "overwrite") -> None:
+                      mode: str = "errorifexists") -> None:
     """Write an `id,prediction` CSV with a header, one file per task (no funnel through one task)."""
     (df.select(F.col(id_col), F.col(pred_col).alias(out_name or pred_col))
        .write.mode(mode).option("header", "true").csv(path))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,8 +9,9 @@ merged table equals a full recompute.
 The streaming job reads sample files as they land, deduplicates by
 `sample_id` in checkpointed state, aggregates per (space, interval) in
 update mode and upserts each micro-batch into a versioned Parquet table.
-Every snapshot is written under the micro-batch id, so a restarted query that
-replays a batch rewrites the same snapshot: nothing is lost or counted twice.
+Every snapshot is written under the micro-batch id (one folder per attempt),
+so a restarted query that replays a batch writes the same rows again: nothing
+is lost or counted twice, and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -102,31 +103,43 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def snapshot_ids(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed snapshot ids (folders `batch=<id>` holding a _SUCCESS marker)."""
+def snapshot_dirs(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Committed snapshots as (batch id, folder name); folders are `batch=<id>-<attempt>` with a _SUCCESS marker."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
-    ids = []
+    out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("batch="):
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+                out.append((int(name.split("=", 1)[1].split("-", 1)[0]), name))
+    return sorted(out)
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """Latest committed snapshot (optionally the latest with id < before)."""
-    ids = [i for i in snapshot_ids(spark, table_dir) if before is None or i < before]
-    if not ids:
+    """Latest committed snapshot (optionally the latest with id < before).
+
+    A replayed batch leaves more than one attempt folder for its id; they hold
+    the same rows, and the first committed one is read.
+    """
+    snaps = [(i, n) for i, n in snapshot_dirs(spark, table_dir) if before is None or i < before]
+    if not snaps:
         return None
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/batch={ids[-1]:012d}")
+    last = max(i for i, _ in snaps)
+    name = min(n for i, n in snaps if i == last)
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}")
 
 
 def upsert_batch(table_dir: str):
-    """foreachBatch sink: replace updated interval rows in a new snapshot named by the batch id."""
+    """foreachBatch sink: a new snapshot per micro-batch, in a folder of its own for each attempt.
+
+    The snapshot is the previous one with the updated interval rows replaced.
+    Nothing is overwritten or deleted: a replayed batch writes a new attempt
+    folder with the same rows.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
+        import uuid
         spark = batch.sparkSession
         prev = read_snapshot(spark, table_dir, before=batch_id)
         updated = batch.select(*KEYS, "n_samples", "total_occupancy", "peak_occupancy", "capacity")
@@ -134,7 +147,7 @@ def upsert_batch(table_dir: str):
             snap = updated
         else:
             snap = prev.join(updated.select(*KEYS), KEYS, "left_anti").unionByName(updated)
-        snap.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id:012d}")
+        snap.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}")
     return run
 
 
