@@ -160,14 +160,25 @@ class OneVsRestBoosting:
     per-class models are kept here.
     """
 
-    def __init__(self, classes: list[str], label: str, params: dict | None = None):
-        self.classes, self.label, self.params = classes, label, params or {}
+    def __init__(self, classes: list[str], label: str, params: dict | None = None, balanced: bool = True):
+        self.classes, self.label, self.params, self.balanced = classes, label, params or {}, balanced
         self.models = {}
 
     def fit(self, df: DataFrame) -> "OneVsRestBoosting":
+        """One binary model per class; with `balanced`, each class's rows weigh (others / members) so a
+        rare class is not drowned out (the normalised probabilities then target balanced accuracy)."""
         data = training_frame(df.select(self.label, FEATURES))
-        pairs = [(boosted(self.params, label="_bin", data=data),
-                  data.withColumn("_bin", (F.col(self.label) == F.lit(k)).cast("double"))) for k in self.classes]
+        counts = {r[0]: r[1] for r in data.groupBy(self.label).count().collect()} if self.balanced else {}
+        total = sum(counts.values())
+        pairs = []
+        for k in self.classes:
+            frame = data.withColumn("_bin", (F.col(self.label) == F.lit(k)).cast("double"))
+            weight_col = None
+            if self.balanced and counts.get(k):
+                pos_w = (total - counts[k]) / counts[k]
+                frame = frame.withColumn("_w", F.when(F.col("_bin") == 1.0, F.lit(pos_w)).otherwise(F.lit(1.0)))
+                weight_col = "_w"
+            pairs.append((boosted(self.params, weight_col=weight_col, label="_bin", data=data), frame))
         for k, m in zip(self.classes, fit_all(pairs, max_workers=len(self.classes))):
             self.models[k] = m
         data.unpersist()
