@@ -1,9 +1,8 @@
-"""Shared pieces of the job definitions: table loading and output helpers."""
+"""Shared pieces of the job definitions: table loading."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabforge.sources.io import read_named
 
@@ -11,13 +10,3 @@ from tabforge.sources.io import read_named
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table `name` of a data folder (`<folder>/<name>.parquet`)."""
     return read_named(spark, folder, name)
-
-
-def long_rows(items: list[tuple], schema: str, spark: SparkSession) -> DataFrame:
-    """A small result table from driver-side values (fitted statistics only)."""
-    return spark.createDataFrame(items, schema)
-
-
-def long_struct(items: list[list], names: list[str]):
-    """Explode literal-or-column tuples into rows inside one projection."""
-    return F.explode(F.array(*[F.struct(*[v.alias(n) for n, v in zip(names, it)]) for it in items]))

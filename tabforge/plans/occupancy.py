@@ -8,8 +8,6 @@ faulty readings) with the room catalogue `spaces`.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
