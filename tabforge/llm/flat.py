@@ -57,9 +57,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Words of several texts: byte ranges, text number and 64-bit hash of each word."""
+    """Words of several texts: byte ranges, text number and 64-bit hash of each word.
 
-    def __init__(self, texts: pa.Array, word_bytes: np.ndarray = ALNUM, lower: bool = True):
+    `hashed` may leave bytes of words out of the hash, such as punctuation at their end.
+    """
+
+    def __init__(self, texts: pa.Array, word_bytes: np.ndarray = ALNUM, lower: bool = True,
+                 hashed: np.ndarray | None = None):
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
         texts = texts.cast(pa.large_string()).fill_null("")
@@ -86,7 +90,7 @@ class Words:
         if len(self.start):
             power, inverse = powers(BYTE_BASE, len(data))
             terms = (self.data.astype(np.uint64) + np.uint64(1)) * power[: len(data)]
-            terms[~inside] = 0
+            terms[~(inside if hashed is None else hashed[self.data])] = 0
             self.hash = mix(np.add.reduceat(terms, self.start) * inverse[self.start])
         else:
             self.hash = np.zeros(0, np.uint64)
