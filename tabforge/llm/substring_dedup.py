@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tabforge.llm.flat import NO_HASH, NON_SPACE, Words, signed, sliding, slices
 
 WINDOW_WORDS = 35
-NODE_WORDS = 8
+NODE_WORDS = 16
 
 
 def _windows(words: Words, window: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,7 +159,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hits = (nodes.join(repeated, "node").groupBy("row")
             .agg(F.collect_set(F.struct("start", "stop", "plain", "seen")).alias("nodes")))
     marked = source.join(hits, "row", "left")
-    windows = (marked.select("row", F.when(F.col("nodes").isNotNull(), F.col("text")).alias("text"), "nodes")
+    # the id goes along so that both uses of the texts share one shuffle
+    windows = (marked.select("id", "row", F.when(F.col("nodes").isNotNull(), F.col("text")).alias("text"), "nodes")
                .mapInArrow(_open_windows(window, k), "row long, h1 long, h2 long, start int"))
     again = windows.groupBy("h1", "h2").agg(F.count("*").alias("seen")).where("seen > 1").select("h1", "h2")
     starts = windows.join(again, ["h1", "h2"]).groupBy("row").agg(F.collect_set("start").alias("starts"))
