@@ -37,8 +37,8 @@ GAP = 31
 NEGATIVES = 4_000  # clean words to start from, and hardest ones added in each round
 MINING_ROUNDS = 3
 SURE_TEXTS = 4  # toxic texts that make a word a positive example if no clean text has it
-TRAIN_TEXTS = 3000  # of each label, at most
-TRAIN_CHARS = 4000  # and no longer than this
+TRAIN_TEXTS = 1500  # of each label, at most
+TRAIN_CHARS = 2500  # and no longer than this
 CUT = 0.7
 
 # Letters are 0..25, digits 26, second bytes of accented letters 27..30; all else is skipped.
