@@ -231,9 +231,10 @@ def train(texts: list[str], toxic: np.ndarray) -> Kernel:
     negative = np.arange(min(len(known), NEGATIVES))
     for _ in range(MINING_ROUNDS):
         machine = _fit(positive, [known[i] for i in negative])
-        worst = np.argsort(-machine.words(codes), kind="stable")[:NEGATIVES]
+        value = np.concatenate([machine.words(codes[i: i + 10_000]) for i in range(0, len(codes), 10_000)])
+        worst = np.argsort(-value, kind="stable")[:NEGATIVES]
         negative = np.union1d(negative, worst)
-    value = machine.texts(Words(pa.array(texts), NON_SPACE, hashed=LETTERS))
+    value = np.concatenate([machine.texts(Words(pa.array(texts[i: i + 200]), NON_SPACE, hashed=LETTERS)) for i in range(0, len(texts), 200)])
     machine.cut, machine.slope = _cut(value, np.asarray(toxic, bool))
     return machine
 
