@@ -130,7 +130,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: list[str] | None = None)
     return agg.select(*by, F.coalesce("n_pos", F.lit(0)).cast("bigint").alias("n_pos"),
                       F.coalesce("n_neg", F.lit(0)).cast("bigint").alias("n_neg"),
                       F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                             F.col("_u") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
+                             F.col("_u") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:

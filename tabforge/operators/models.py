@@ -25,27 +25,12 @@ from tabforge.operators.metrics import argmax_label
 FEATURES = "features"
 
 
-# Target size of one training partition; learners run one task per partition per pass.
+# Inputs below this size are cheap to recompute.
 PARTITION_BYTES = 64 << 20
 
 
 def training_frame(df: DataFrame) -> DataFrame:
-    """Training input sized to about PARTITION_BYTES per partition, persisted.
-
-    Iterative learners launch several jobs per iteration, so on small inputs
-    task overhead dominates and one partition is fastest; large inputs keep
-    (or get) enough partitions to use the cluster. The size comes from the
-    plan estimate, not from a job.
-    """
-    from tabforge.functions.plan_stats import estimated_bytes
-    size = estimated_bytes(df) or 0
-    cap = df.sparkSession.sparkContext.defaultParallelism
-    wanted = max(1, min(cap, size // PARTITION_BYTES + 1)) if size < PARTITION_BYTES * cap else None
-    current = df.rdd.getNumPartitions()
-    if wanted is not None and current > wanted:
-        df = df.coalesce(wanted)
-    elif wanted is None and current < cap:
-        df = df.repartition(cap)
+    """Training input, persisted while a learner iterates over it, on the partitions that it comes in."""
     return df.persist()
 
 

@@ -345,7 +345,7 @@ PERM_FEATURES = ["contact_time_minutes", "prior_outcome_status", "economic_activ
 
 def rule_prediction(minutes: Column, outcome: Column, economy: Column, age: Column) -> Column:
     """Stand-in rule: 0.3 m + 1.5 [success] - 0.5 economy - 3 >= 0 (age has weight 0)."""
-    z = (F.lit(0.3) * F.coalesce(minutes, F.lit(0.0)) + F.lit(1.5) * (outcome == "success").cast("double")
+    z = (F.lit(0.3) * F.coalesce(minutes, F.lit(0.0)) + F.lit(1.5) * F.coalesce(outcome == "success", F.lit(False)).cast("double")
          - F.lit(0.5) * F.coalesce(economy, F.lit(0.0)) - F.lit(3.0))
     return F.coalesce((z >= 0).cast("int"), F.lit(0))
 
@@ -402,7 +402,7 @@ def campaign_combined_feature_rank(spark: SparkSession, folder: str, keep: int =
     coef = {"contact_time_minutes": 0.3, "prior_outcome_status": 1.5, "economic_activity_change": 0.5, "customer_age": 0.0}
     inputs = {
         "contact_time_minutes": F.coalesce(F.col("contact_time_minutes"), F.lit(0.0)),
-        "prior_outcome_status": (F.col("prior_outcome_status") == "success").cast("double"),
+        "prior_outcome_status": F.coalesce(F.col("prior_outcome_status") == "success", F.lit(False)).cast("double"),
         "economic_activity_change": F.coalesce(F.col("economic_activity_change"), F.lit(0.0)),
         "customer_age": F.col("customer_age").cast("double"),
     }
@@ -421,7 +421,7 @@ def campaign_shapley_values(spark: SparkSession, folder: str) -> DataFrame:
     df = history(spark, folder)
     w = {"contact_time_minutes": 0.3, "prior_outcome_status": 1.5, "economic_activity_change": -0.5}
     x = {"contact_time_minutes": F.coalesce(F.col("contact_time_minutes"), F.lit(0.0)),
-         "prior_outcome_status": (F.col("prior_outcome_status") == "success").cast("double"),
+         "prior_outcome_status": F.coalesce(F.col("prior_outcome_status") == "success", F.lit(False)).cast("double"),
          "economic_activity_change": F.coalesce(F.col("economic_activity_change"), F.lit(0.0))}
     x["prior_outcome_status"] = F.coalesce(x["prior_outcome_status"], F.lit(0.0))
     means = df.agg(*[F.avg(v).alias(k) for k, v in x.items()]).first()

@@ -127,8 +127,8 @@ def census_error_slices(spark: SparkSession, folder: str) -> DataFrame:
     hours_code = features.quantile_code(F.col("hours_per_week"), edges)
     tagged = used.select(
         "_y",
-        (F.col("educational_num") >= 13).cast("int").alias("education"),
-        (F.col("hours_per_week") >= 50).cast("int").alias("hours"),
+        F.coalesce(F.col("educational_num") >= 13, F.lit(False)).cast("int").alias("education"),
+        F.coalesce(F.col("hours_per_week") >= 50, F.lit(False)).cast("int").alias("hours"),
         age_label.alias("age"), hours_code.cast("string").alias("hours_q"),
         F.when(F.col("capital_gain").isNotNull(), (F.col("capital_gain") > 0).cast("int").cast("string")).alias("has_gain"))
     long = tagged.select(

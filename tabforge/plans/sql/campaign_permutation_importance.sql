@@ -11,10 +11,10 @@ sh AS (
   SELECT sh.r, b.y, b.m, b.o, b.e, sh.m AS sm, sh.o AS so, sh.e AS se FROM base b JOIN sh ON b.pos = sh.pos
 ), p AS (
   SELECT r, y,
-         coalesce(0.3 * coalesce(m, 0) + 1.5 * (CASE WHEN o = 'success' THEN 1.0 WHEN o IS NOT NULL THEN 0.0 END) - 0.5 * coalesce(e, 0) - 3 >= 0, false)::INT AS p0,
-         coalesce(0.3 * coalesce(sm, 0) + 1.5 * (CASE WHEN o = 'success' THEN 1.0 WHEN o IS NOT NULL THEN 0.0 END) - 0.5 * coalesce(e, 0) - 3 >= 0, false)::INT AS p_m,
-         coalesce(0.3 * coalesce(m, 0) + 1.5 * (CASE WHEN so = 'success' THEN 1.0 WHEN so IS NOT NULL THEN 0.0 END) - 0.5 * coalesce(e, 0) - 3 >= 0, false)::INT AS p_o,
-         coalesce(0.3 * coalesce(m, 0) + 1.5 * (CASE WHEN o = 'success' THEN 1.0 WHEN o IS NOT NULL THEN 0.0 END) - 0.5 * coalesce(se, 0) - 3 >= 0, false)::INT AS p_e
+         coalesce(0.3 * coalesce(m, 0) + 1.5 * (CASE WHEN o = 'success' THEN 1.0 ELSE 0.0 END) - 0.5 * coalesce(e, 0) - 3 >= 0, false)::INT AS p0,
+         coalesce(0.3 * coalesce(sm, 0) + 1.5 * (CASE WHEN o = 'success' THEN 1.0 ELSE 0.0 END) - 0.5 * coalesce(e, 0) - 3 >= 0, false)::INT AS p_m,
+         coalesce(0.3 * coalesce(m, 0) + 1.5 * (CASE WHEN so = 'success' THEN 1.0 ELSE 0.0 END) - 0.5 * coalesce(e, 0) - 3 >= 0, false)::INT AS p_o,
+         coalesce(0.3 * coalesce(m, 0) + 1.5 * (CASE WHEN o = 'success' THEN 1.0 ELSE 0.0 END) - 0.5 * coalesce(se, 0) - 3 >= 0, false)::INT AS p_e
   FROM j
 ), a AS (
   SELECT r, avg((p0 = y)::INT) AS base, avg((p_m = y)::INT) AS am, avg((p_o = y)::INT) AS ao, avg((p_e = y)::INT) AS ae FROM p GROUP BY r

@@ -7,7 +7,7 @@ WITH lab AS (
                         quantile_cont(hours_per_week, 0.6), quantile_cont(hours_per_week, 0.8), quantile_cont(hours_per_week, 1.0)])) AS edges
   FROM used
 ), tagged AS (
-  SELECT y, CAST(educational_num >= 13 AS INTEGER) AS education, CAST(hours_per_week >= 50 AS INTEGER) AS hours,
+  SELECT y, CAST(coalesce(educational_num >= 13, false) AS INTEGER) AS education, CAST(coalesce(hours_per_week >= 50, false) AS INTEGER) AS hours,
          CASE WHEN age > 0 AND age <= 25 THEN '(0, 25]' WHEN age > 25 AND age <= 35 THEN '(25, 35]' WHEN age > 35 AND age <= 45 THEN '(35, 45]'
               WHEN age > 45 AND age <= 55 THEN '(45, 55]' WHEN age > 55 AND age <= 65 THEN '(55, 65]' WHEN age > 65 AND age <= 100 THEN '(65, 100]' END AS age_s,
          CASE WHEN hours_per_week IS NOT NULL THEN CAST(len(list_filter(list_sort(edges)[2:len(edges) - 1], lambda x: x < hours_per_week)) AS VARCHAR) END AS hours_s,
