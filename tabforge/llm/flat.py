@@ -3,7 +3,7 @@
 A slice of documents is handled as one byte array: words are found with a
 256-entry table of word bytes, hashed by a polynomial over their bytes, and
 n-grams by a polynomial over word hashes. Nothing is allocated per word, and a
-slice holds a few megabytes of text (or one document), so memory stays bounded.
+slice holds about a megabyte of text (or one document), so memory stays bounded.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.session import ensure_checkpoint_dir
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 NO_HASH = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -33,7 +33,6 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-@cache
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """base^i and base^-i modulo 2^64 for i < size."""
     inverse = pow(base, -1, 1 << 64)
@@ -45,8 +44,15 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return made[0], made[1]
 
 
+@cache
+def _usual_powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(base, SLICE_BYTES + SLICE_BYTES // 4)
+
+
 def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, max(1 << 20, 1 << int(n).bit_length()))
+    """Tables of n powers at least. Only those for a usual slice are kept; one for a very long text is made anew."""
+    usual = _usual_powers(base)
+    return usual if n <= len(usual[0]) else _powers(base, n)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
