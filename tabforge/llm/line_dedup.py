@@ -1,9 +1,9 @@
 """Remove boilerplate: lines that many different sites share.
 
 How far a line has spread is the number of different sites it is on, not how often
-it occurs. Lines are hashed; those that occur often enough at all get a HyperLogLog
-sketch of their sites, merged by aggregation. Where the estimate lies near the
-threshold, the sites are counted exactly.
+it occurs. Lines are hashed, and each hash gets a HyperLogLog sketch of its sites,
+built where the rows are and merged by aggregation. Where the estimate lies near
+the threshold, the sites are counted exactly.
 """
 
 from __future__ import annotations
@@ -32,11 +32,11 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .select(row.alias("row"), F.xxhash64(F.coalesce(F.col(site_col).cast("string"), F.lit(""))).alias("site"),
                      F.explode(F.array_distinct(F.transform(F.split(F.col(text_col), "\n"), lambda x: _line(x)))).alias("line"))
              .where("line != ''").select("row", "site", F.xxhash64("line").alias("line")))
-    common = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites).select("line")
-    spread = (lines.select("line", "site").join(common, "line").groupBy("line")
-              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")))
+    spread = (lines.groupBy("line").agg(F.count("*").alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
+              .where(F.col("n") >= min_sites))
     near = spread.where(F.abs(F.col("sites") - min_sites) <= NEAR * min_sites).select("line")
-    exact = (lines.select("line", "site").join(near, "line").distinct().groupBy("line").agg(F.count("*").alias("sites"))
+    # each site once before the join, so that a line that one site repeats everywhere weighs little
+    exact = (lines.select("line", "site").distinct().join(near, "line").groupBy("line").agg(F.count("*").alias("sites"))
              .where(F.col("sites") >= min_sites).select("line"))
     boilerplate = spread.where(F.col("sites") > min_sites * (1 + NEAR)).select("line").union(exact)
     gone = lines.select("row", "line").join(boilerplate, "line").groupBy("row").agg(F.collect_set("line").alias("lines"))
