@@ -226,6 +226,7 @@ def train(texts: list[str], toxic: np.ndarray) -> Kernel:
         counts = +counts
     if not positive or not clean:
         return Kernel(np.zeros(CLASSES ** ORDER, np.float32), bias=-1.0)
+    positive = dict(sorted(positive.items(), key=lambda x: (-x[1], x[0])))  # the first ones are landmarks; sets have no fixed order
     known = sorted(clean, key=lambda w: (-clean[w], w))
     codes = _word_codes(known)
     negative = np.arange(min(len(known), NEGATIVES))

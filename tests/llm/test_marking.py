@@ -1,6 +1,9 @@
 """Exact copies, shards, boilerplate, urls, licences, leaks and toxicity on small rows, against plain Python."""
 import hashlib
+import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from urllib.parse import urlsplit
@@ -118,3 +121,21 @@ def test_toxicity(spark):
     more = spark.createDataFrame([(0, None), (1, ""), (2, "so Zwac-kel!"), (3, "g r u m p f"), (None, "talo")], "doc_id long, text string")
     assert {x.doc_id: x.predicted for x in score_toxicity(more, machine).collect()} == {0: 0, 1: 0, 2: 1, 3: 1, None: 0}
     assert {x.predicted for x in score_toxicity(more, fit_toxicity(docs, labels.limit(0))).collect()} == {0}
+
+
+def test_toxicity_training_repeats():
+    """The same texts give the same machine in every process; the insults are made up."""
+    code = """
+import random, zlib
+import numpy as np
+from tabforge.llm.toxicity import train
+r = random.Random(3)
+word = lambda: "".join(r.choice("bdgklmnorstu") for _ in range(7))
+bad, good = [word() for _ in range(90)], [word() for _ in range(300)]
+texts = [" ".join(r.choices(good, k=20) + (r.choices(bad, k=4) if i % 2 else [])) for i in range(1080)]
+machine = train(texts, np.arange(1080) % 2)
+print(zlib.crc32(machine.table.tobytes()), machine.cut)
+"""
+    run = lambda seed: subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, timeout=300,
+                                      env=os.environ | {"PYTHONHASHSEED": seed, "PYTHONPATH": os.pathsep.join(sys.path)}).stdout
+    assert run("1") == run("2") == run("3") != ""
