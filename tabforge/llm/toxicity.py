@@ -30,7 +30,7 @@ from tabforge.llm.flat import NON_SPACE, Words, slices
 ORDER = 4  # letters of a subsequence
 SPREAD = 6  # and the most places that it may span
 DECAY = 0.7  # weight of each skipped place
-LANDMARKS = 128
+LANDMARKS = 256  # half of them toxic
 NARROW, WIDTH = 12, 24  # strings over WIDTH letters are read in overlapping parts
 CLASSES = 32
 GAP = 31
@@ -169,8 +169,8 @@ def _fit(positive: dict[str, int], negative: list[str]) -> Kernel:
     place[used] = np.arange(len(used))
     similar = np.zeros((len(words), len(marks)))
     codes = _word_codes(words)
-    for at in range(0, len(words), 500):
-        row, key, weight = _features(codes[at: at + 500])
+    for at in range(0, len(words), 250):
+        row, key, weight = _features(codes[at: at + 250])
         hit = np.flatnonzero(place[key] < len(used))
         hit = hit[np.argsort(row[hit], kind="stable")]
         if len(hit):
