@@ -46,6 +46,11 @@ def assemble(df: DataFrame, cols: list[str], out: str = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="error").transform(df)
 
 
+def tree_bins(df: DataFrame, indexed: list[str], least: int = 32) -> int:
+    """Bins that trees need for these indexed columns: one for each level, or `least`."""
+    return max([least, *(len(df.schema[c].metadata["ml_attr"]["vals"]) for c in indexed)])
+
+
 def p_one(col: str = "probability") -> Column:
     """Probability of class 1 from a probability vector."""
     return vector_to_array(F.col(col))[1]

@@ -37,10 +37,10 @@ def column_overview(df: DataFrame) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max per column."""
-    long = long_values(df, cols).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    """Count, mean, sample std, min, interpolated quartiles and max per column; a column without values has count 0."""
+    long = long_values(df, cols).withColumn("value", F.nanvl("value", F.lit(None).cast("double")))
     moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
     qs = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
     wide = qs.groupBy("column_name").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("q"))
@@ -140,22 +140,22 @@ def class_histogram(df: DataFrame, col: str, label: str, bins: int = 40) -> Data
 
 
 def box_stats(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers and outlier counts per (column, class)."""
-    long = long_values(df.where(q(label).isNotNull()), cols, [label]).where(
-        F.col("value").isNotNull() & ~F.isnan("value"))
+    """Quartiles, 1.5 IQR whiskers and outlier counts per (column, class); null and 0 outliers where there are no values."""
+    long = long_values(df.where(q(label).isNotNull()), cols, [label]).withColumn(
+        "value", F.nanvl("value", F.lit(None).cast("double")))
     keys = ["column_name", label]
     qs = exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75])
     wide = qs.groupBy(*keys).pivot("p", [0.25, 0.5, 0.75]).agg(F.first("q")).toDF(*keys, "q1", "median", "q3")
     fences = wide.select(*keys, "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
-    joined = long.join(fences, keys, "inner")
+    joined = long.join(fences, keys, "left")
     inside = (F.col("value") >= lo_f) & (F.col("value") <= hi_f)
     stats = joined.groupBy(*keys).agg(
         F.min(F.when(inside, F.col("value"))).alias("whisker_lo"),
         F.max(F.when(inside, F.col("value"))).alias("whisker_hi"),
         F.count_if(~inside).alias("n_outliers"))
-    return fences.join(stats, keys, "inner").select(*keys, "q1", "median", "q3", "whisker_lo", "whisker_hi",
+    return stats.join(fences, keys, "left").select(*keys, "q1", "median", "q3", "whisker_lo", "whisker_hi",
                                                     F.col("n_outliers").cast("bigint"))
 
 

@@ -27,38 +27,41 @@ def interval_frame(spark: SparkSession, folder: str, cutoff: str = TRAIN_CUTOFF)
     return add_calendar(ci).withColumn("weekend", F.col("is_weekend").cast("double")).persist()
 
 
-def design(train: DataFrame, one_hot: bool):
+def design(train: DataFrame, one_hot: bool, calendar: list[str] = CALENDAR):
     """Location index (nominal for trees, one-hot for linear models) plus calendar columns."""
     idx = StringIndexer(inputCol="location", outputCol="location_idx", handleInvalid="keep").fit(train)
     enc = OneHotEncoder(inputCols=["location_idx"], outputCols=["location_vec"], handleInvalid="keep").fit(idx.transform(train)) \
         if one_hot else None
 
     def apply(df: DataFrame) -> DataFrame:
-        out = idx.transform(df.withColumns({c: F.col(c).cast("double") for c in CALENDAR}))
+        out = idx.transform(df.withColumns({c: F.col(c).cast("double") for c in calendar}))
         loc = "location_idx"
         if enc is not None:
             out = enc.transform(out)
             loc = "location_vec"
-        return VectorAssembler(inputCols=[loc] + CALENDAR, outputCol=models.FEATURES).transform(out)
+        return VectorAssembler(inputCols=[loc] + calendar, outputCol=models.FEATURES).transform(out)
     return apply
 
 
-def fit_regressor(kind: str, train: DataFrame):
-    apply = design(train, one_hot=(kind == "linear"))
+def fit_regressor(kind: str, train: DataFrame, calendar: list[str] = CALENDAR):
+    apply = design(train, one_hot=(kind == "linear"), calendar=calendar)
     data = models.training_frame(apply(train).withColumn("label", F.col("avg_utilization")))
+    bins = models.tree_bins(data, ["location_idx"])
     if kind == "linear":
         est = LinearRegression(featuresCol=models.FEATURES, labelCol="label")
     elif kind == "forest":
-        est = RandomForestRegressor(featuresCol=models.FEATURES, labelCol="label", numTrees=100, maxDepth=8, seed=42)
+        est = RandomForestRegressor(featuresCol=models.FEATURES, labelCol="label", numTrees=100, maxDepth=8, maxBins=bins, seed=42)
     else:
-        est = GBTRegressor(featuresCol=models.FEATURES, labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=42)
+        est = GBTRegressor(featuresCol=models.FEATURES, labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, maxBins=bins,
+                           seed=42)
     return apply, est.fit(data)
 
 
 def utilization_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
-    df = interval_frame(spark, folder).where(F.col("avg_utilization").isNotNull())
-    train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
-    apply, model = fit_regressor("forest", train)
+    """Forest prediction of average utilization for every later interval, also where the actual value is missing."""
+    df = interval_frame(spark, folder)
+    train, test = df.where((F.col("split") == "train") & F.col("avg_utilization").isNotNull()), df.where(F.col("split") == "test")
+    apply, model = fit_regressor("forest", train, ["hour", "weekday", "month", "weekend"])
     return model.transform(apply(test)).select("location", "interval_start", F.col("avg_utilization").alias("actual"),
                                                F.col("prediction").alias("predicted"))
 
@@ -90,7 +93,8 @@ def occupancy_band_classifier(spark: SparkSession, folder: str) -> DataFrame:
     for kind in ("tree", "logistic"):
         apply = design(train, one_hot=(kind == "logistic"))
         data = models.training_frame(apply(train))
-        est = DecisionTreeClassifier(featuresCol=models.FEATURES, labelCol="label", maxDepth=6, seed=42) if kind == "tree" \
+        est = DecisionTreeClassifier(featuresCol=models.FEATURES, labelCol="label", maxDepth=6, seed=42,
+                                     maxBins=models.tree_bins(data, ["location_idx"])) if kind == "tree" \
             else LogisticRegression(featuresCol=models.FEATURES, labelCol="label", family="multinomial", maxIter=200)
         scored = est.fit(data).transform(apply(test))
         rec = scored.groupBy("label").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("r")).collect()
