@@ -1,9 +1,9 @@
 """Find benchmark items inside training texts, also edited or paraphrased ones.
 
-Short n-grams of the items are the seeds. Of each item only the rarer seeds count,
-by how many passages of the corpus hold them, so common phrases start no search. A
-passage that shares a rare seed with an item is aligned with it word by word
-(Smith-Waterman), and the score is the aligned share of the item.
+Short n-grams of the items are the seeds. A passage that shares any seed with an
+item is aligned with it word by word (Smith-Waterman), and the score is the aligned
+share of the item. How often the corpus holds a seed doesn't matter: the seeds of a
+leaked item that was copied many times are common as well.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tabforge.llm.flat import Words, checkpointed, signed, slices
 
 SEED_WORDS = 4
-COMMON = 4  # a seed found this many times as often as the item's median seed starts no search
 MISS = 0.5  # cost of a replaced, added or left-out word; an equal word gives 1
 MIN_SCORE = 0.6
 FILTER_BITS = 26
@@ -119,11 +118,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     reach = max(16, longest + longest // 4)
     passages = checkpointed(source.mapInArrow(_passages(bits, reach), f"row long, id {kind}, block int, passage string, seeds array<long>"))
     found = passages.select("row", "block", F.explode("seeds").alias("seed"))
-    often = found.groupBy("seed").agg(F.count("*").alias("often"))
-    known = seeds.join(often, "seed")
-    usual = known.groupBy("item").agg(F.percentile("often", F.lit(0.5)).alias("usual"))
-    rare = known.join(usual, "item").where(F.col("often") <= COMMON * F.col("usual")).select("seed", "item")
-    pairs = found.join(rare, "seed").select("row", "block", "item").distinct()
+    pairs = found.join(seeds.select("seed", "item"), "seed").select("row", "block", "item").distinct()
     texts = same.select("item", F.col("text").alias("item_text"))
     scored = (pairs.join(passages.drop("seeds").dropDuplicates(["row", "block"]), ["row", "block"]).join(texts, "item")
               .select("id", "item", "item_text", "passage").mapInArrow(_scores, f"id {kind}, item long, score double"))

@@ -107,6 +107,17 @@ def test_leaks(spark):
     assert leaked_items(texts(spark, docs), bench.limit(0)).count() == 0 and leaked_items(texts(spark, docs).limit(0), bench).count() == 0
 
 
+@pytest.mark.parametrize("every", [5, 7])
+def test_leaks_in_repeated_edited_copies(spark, every):
+    r = random.Random(3)
+    word = lambda: "".join(r.choice("abcdefg") for _ in range(5))
+    item = [word() for _ in range(40)]
+    edited = " ".join(word() if i % every == every - 1 else w for i, w in enumerate(item))
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = leaked_items(texts(spark, [" ".join(item)] + [edited] * 12 + [word()]), bench).collect()
+    assert sorted(x.doc_id for x in got) == list(range(13))
+
+
 def test_toxicity(spark):
     """Made-up insults in made-up prose; held-out texts also have them spelt with gaps."""
     r = random.Random(2)
