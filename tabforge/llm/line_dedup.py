@@ -1,9 +1,10 @@
 """Remove boilerplate: lines that many different sites share.
 
 How far a line has spread is the number of different sites it is on, not how often
-it occurs. Lines are hashed, and each hash gets a HyperLogLog sketch of its sites,
-built where the rows are and merged by aggregation. Where the estimate lies near
-the threshold, the sites are counted exactly.
+it occurs. Copies of one document on many sites count as one site, or else all its
+lines would be boilerplate and its content lost. Lines are hashed, and each hash gets
+a HyperLogLog sketch of its sites, built where the rows are and merged by aggregation.
+Where the estimate lies near the threshold, the sites are counted exactly.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabforge.llm.flat import checkpointed
+
 MIN_SITES = 10
 NEAR = 0.2  # estimates this close to the threshold, as a share of it, are counted exactly
 SKETCH_BITS = 12  # a standard error of about 1.6 %
@@ -20,25 +23,36 @@ def _line(x: Column) -> Column:
     return F.btrim(x, F.lit(" \t\r"))
 
 
+def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
+    """The lines with `min_sites` different sites or more."""
+    spread = (lines.groupBy("line").agg(F.count("*").alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
+              .where(F.col("n") >= min_sites))
+    near = spread.where(F.abs(F.col("sites") - min_sites) <= NEAR * min_sites).select("line")
+    # each site once before the join, so that a line that one site repeats everywhere weighs little
+    exact = (lines.select("line", "site").distinct().join(near, "line").groupBy("line").agg(F.count("*").alias("sites"))
+             .where(F.col("sites") >= min_sites).select("line"))
+    return spread.where(F.col("sites") > min_sites * (1 + NEAR)).select("line").union(exact)
+
+
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
                        min_sites: int = MIN_SITES) -> DataFrame:
     """The rows of `docs` with boilerplate lines taken out of the text; all columns and rows stay.
 
-    A line is boilerplate on `min_sites` different sites or more, compared without blanks at its ends. Empty lines
+    A line is boilerplate on `min_sites` different sites or more, compared without blanks at its ends, if there are
+    still so many when all copies of a document (the same lines on several sites) count as one site. Empty lines
     stay, and null sites count as one site. Null and empty texts stay as they are; a text may become empty.
     """
     row = F.xxhash64(F.col(id_col), F.col(text_col))
-    lines = (docs.where(F.col(text_col).isNotNull())
-             .select(row.alias("row"), F.xxhash64(F.coalesce(F.col(site_col).cast("string"), F.lit(""))).alias("site"),
-                     F.explode(F.array_distinct(F.transform(F.split(F.col(text_col), "\n"), lambda x: _line(x)))).alias("line"))
-             .where("line != ''").select("row", "site", F.xxhash64("line").alias("line")))
-    spread = (lines.groupBy("line").agg(F.count("*").alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-              .where(F.col("n") >= min_sites))
-    near = spread.where(F.abs(F.col("sites") - min_sites) <= NEAR * min_sites).select("line")
-    # each site once before the join, so that a line that one site repeats everywhere weighs little
-    exact = (lines.select("line", "site").distinct().join(near, "line").groupBy("line").agg(F.count("*").alias("sites"))
-             .where(F.col("sites") >= min_sites).select("line"))
-    boilerplate = spread.where(F.col("sites") > min_sites * (1 + NEAR)).select("line").union(exact)
+    found = F.array_distinct(F.transform(F.split(F.col(text_col), "\n"), lambda x: _line(x)))
+    rows = checkpointed(docs.where(F.col(text_col).isNotNull())
+                        .select(row.alias("row"), F.xxhash64(F.coalesce(F.col(site_col).cast("string"), F.lit(""))).alias("site"),
+                                F.transform(F.filter(found, lambda x: x != ""), lambda x: F.xxhash64(x)).alias("lines"))
+                        .withColumn("document", F.xxhash64("lines")))
+    copied = checkpointed(rows.groupBy("document").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a != b")
+                          .select("document", F.col("document").alias("copies")))
+    lines = rows.select("row", "site", F.explode("lines").alias("line"))
+    once = rows.join(copied, "document", "left").select(F.coalesce("copies", "site").alias("site"), F.explode("lines").alias("line"))
+    boilerplate = _widespread(lines, min_sites).join(_widespread(once, min_sites), "line", "left_semi")
     gone = lines.select("row", "line").join(boilerplate, "line").groupBy("row").agg(F.collect_set("line").alias("lines"))
 
     kept = F.array_join(F.filter(F.split(F.col("d.text"), "\n"), lambda x: ~F.array_contains(F.col("g.lines"), F.xxhash64(_line(x)))), "\n")

@@ -10,6 +10,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from corpus_pipeline import drop_boilerplate, drop_near_duplicates
 from tabforge.llm import exact_dedup
 from tabforge.llm.decontaminate import leaked_items
 from tabforge.llm.exact_dedup import mark_copies
@@ -66,6 +67,18 @@ def test_boilerplate(spark):
     assert remove_boilerplate(df).count() == len(rows) and remove_boilerplate(df).columns == df.columns
 
 
+def test_copies_on_many_sites_keep_one_text(spark):
+    r = random.Random(2)
+    story = "\n".join(" ".join("".join(r.choice("abcdefg") for _ in range(5)) for _ in range(9)) for _ in range(6))
+    rows = [(i, story + "\nfooter", f"site{i}") for i in range(15)] + [(i, f"own text {i}\nfooter", f"site{i}") for i in range(20, 32)]
+    rows += [(40 + i, f"page {i // 2}\nmenu", f"mirror{i % 2}") for i in range(24)]  # each page on the same two sites
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    lines = drop_boilerplate(spark, df, "").localCheckpoint()
+    text = {x.doc_id: x.text for x in lines.collect()}
+    assert all(text[i] == story for i in range(15)) and text[20] == "own text 20" and text[40] == "page 0\nmenu"
+    assert [x.doc_id for x in drop_near_duplicates(spark, lines, "").where("doc_id < 20").collect()] == [0]
+
+
 def test_listed_and_mined_urls(spark):
     urls = [None, "", "no scheme", "http://A.Org/x?y", "https://example.org/es/1", "https://www.example.org/en/12", "https://example.org/en/2", "http://x.com/fr/", "http://x.com/de/#f",
             "http://notexample.org/es/", "http://org", "ftp://é.net//a://b"] + [f"http://h{i}.example.org/es/{i}" for i in range(50)] + ["http://a.net/es/1", "http://a.net/en/1"]
