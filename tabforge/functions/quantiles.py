@@ -22,8 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabforge.functions.plan_stats import estimated_rows
-
 
 IN_MEMORY_LIMIT = 2_000_000
 
@@ -34,15 +32,15 @@ def exact_quantiles(long: DataFrame, keys: list[str], value: str, probs: list[fl
     """Quantiles of `value` per group of `keys` (non-null key values expected).
 
     Returns columns keys..., p, q (double). Nulls and NaN in `value` are skipped;
-    groups without a non-null value yield no rows. When the plan estimates at
-    most `in_memory_limit` rows, Spark's exact `percentile` is used, since its
+    groups without a non-null value yield no rows. Up to
+    `in_memory_limit` rows (counted), Spark's exact `percentile` is used, since its
     buffer then holds at most that many values; otherwise the distributed path
     runs. Both paths give the same numbers. `in_memory_limit=None` forces the distributed path.
     """
     keys = list(keys)
     v = F.col(value).cast("double")
     clean = long.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    if in_memory_limit is not None and estimated_rows(clean) <= in_memory_limit:
+    if in_memory_limit is not None and clean.count() <= in_memory_limit:
         return _in_memory_quantiles(clean, keys, probs)
     return _distributed_quantiles(clean, keys, probs, n_buckets, accuracy)
 

@@ -12,6 +12,9 @@ afterwards.
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
@@ -25,18 +28,32 @@ from tabforge.operators.metrics import argmax_label
 FEATURES = "features"
 
 
-# Inputs below this size are cheap to recompute.
-PARTITION_BYTES = 64 << 20
+# Rows of one partition of a training input. A learner starts a task per partition in every iteration.
+TRAINING_ROWS = 100_000
+
+
+def training_frame(df: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """Training input, persisted on as many partitions as its rows fill; unpersist it after the fit.
+
+    Rows are dealt and sorted by a hash of their values, so a seeded learner repeats its result whatever
+    the partitions of `df`.
+    """
+    n = max(1, math.ceil(df.count() / rows))
+    keyed = df.withColumn("_deal", F.xxhash64(*df.columns))
+    return keyed.repartition(n, "_deal").sortWithinPartitions("_deal").drop("_deal").persist()
 
 
-def training_frame(df: DataFrame) -> DataFrame:
-    """Training input, persisted while a learner iterates over it, on the partitions that it comes in."""
-    return df.persist()
+def fit(estimator, df: DataFrame):
+    """Fit on a training frame of `df`, released afterwards."""
+    data = training_frame(df)
+    try:
+        return estimator.fit(data)
+    finally:
+        data.unpersist()
 
 
 def fit_all(pairs: list[tuple], max_workers: int = 8) -> list:
     """Fit several (estimator, DataFrame) pairs concurrently; Spark runs their jobs side by side."""
-    from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
         return list(pool.map(lambda p: p[0].fit(p[1]), pairs))
 
@@ -107,23 +124,9 @@ def forest(n_trees: int = 100, max_depth: int = 12, min_leaf: int = 1, subset: s
     return rf
 
 
-def checkpoint_interval(df: DataFrame | None) -> int:
-    """Iterations between lineage checkpoints of iterative learners.
-
-    Large inputs checkpoint every 10 iterations so a lost executor never replays
-    the whole boosting history; inputs the plan estimates below one partition
-    are cheap to recompute and skip the checkpoint writes.
-    """
-    if df is None:
-        return 10
-    from tabforge.functions.plan_stats import estimated_bytes
-    size = estimated_bytes(df)
-    return -1 if size is not None and size < PARTITION_BYTES else 10
-
-
-def boosted(params: dict | None = None, weight_col: str | None = None, label: str = "label",
-            data: DataFrame | None = None) -> GBTClassifier:
-    mapped = {"maxIter": 50, "maxDepth": 4, "stepSize": 0.1, "seed": 42, "checkpointInterval": checkpoint_interval(data)}
+def boosted(params: dict | None = None, weight_col: str | None = None, label: str = "label") -> GBTClassifier:
+    """Boosted trees; every 10 iterations are checkpointed, so a lost executor never replays them all."""
+    mapped = {"maxIter": 50, "maxDepth": 4, "stepSize": 0.1, "seed": 42, "checkpointInterval": 10}
     mapped.update(boosting_params(params or {}))
     gbt = GBTClassifier(featuresCol=FEATURES, labelCol=label, **mapped)
     if weight_col:
@@ -165,7 +168,7 @@ class OneVsRestBoosting:
                 pos_w = (total - counts[k]) / counts[k]
                 frame = frame.withColumn("_w", F.when(F.col("_bin") == 1.0, F.lit(pos_w)).otherwise(F.lit(1.0)))
                 weight_col = "_w"
-            pairs.append((boosted(self.params, weight_col=weight_col, label="_bin", data=data), frame))
+            pairs.append((boosted(self.params, weight_col=weight_col, label="_bin"), frame))
         for k, m in zip(self.classes, fit_all(pairs, max_workers=len(self.classes))):
             self.models[k] = m
         data.unpersist()

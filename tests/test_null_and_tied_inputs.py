@@ -18,10 +18,13 @@ def test_missing_outcome_is_no_success(spark):
     assert [r.p for r in df.select(rule_prediction(df.m, df.o, df.e, df.a).alias("p")).collect()] == [1, 1, 0]
 
 
-def test_training_keeps_its_partitions(spark):
-    frame = training_frame(spark.range(100, numPartitions=6))
-    assert frame.rdd.getNumPartitions() == 6
-    frame.unpersist()
+def test_training_partitions_follow_the_rows(spark):
+    few, many = training_frame(spark.range(100, numPartitions=6)), training_frame(spark.range(100), rows=20)
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (1, 5)
+    again = training_frame(spark.range(100, numPartitions=3).repartition(4), rows=20)
+    assert many.collect() == again.collect()  # the same rows in the same order, however they came
+    for frame in (few, many, again):
+        frame.unpersist()
 
 
 def test_columns_without_values_stay_in_profiles(spark):
