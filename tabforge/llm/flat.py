@@ -8,7 +8,7 @@ slice holds about a megabyte of text (or one document), so memory stays bounded.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -65,10 +65,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Words:
     """Words of several texts: byte ranges, text number and 64-bit hash of each word.
 
+    `word_bytes` is a table of the bytes that words hold, or a function that marks them in a byte array.
     `hashed` may leave bytes of words out of the hash, such as punctuation at their end.
     """
 
-    def __init__(self, texts: pa.Array, word_bytes: np.ndarray = ALNUM, lower: bool = True,
+    def __init__(self, texts: pa.Array, word_bytes: np.ndarray | Callable[[np.ndarray], np.ndarray] = ALNUM, lower: bool = True,
                  hashed: np.ndarray | None = None):
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
@@ -80,7 +81,7 @@ class Words:
         data = whole[offsets[0]: offsets[-1]] if self.n else whole[:0]
         self.offsets = offsets - offsets[0] if self.n else np.zeros(1, np.int64)
         self.data = LOWER[data] if lower else data
-        inside = word_bytes[self.data]
+        inside = word_bytes(self.data) if callable(word_bytes) else word_bytes[self.data]
         edges = self.offsets[(self.offsets < len(data))]
         first = inside.copy()
         first[1:] &= ~inside[:-1]

@@ -16,6 +16,7 @@ from tabforge.llm.line_dedup import remove_boilerplate
 from tabforge.llm.piece_codec import encode_texts
 from tabforge.llm.sharding import shard_texts
 from tabforge.llm.similarity_join import similar_texts
+from tabforge.llm.spelling import count_words, spelling_variants
 from tabforge.llm.substring_dedup import remove_repeated_spans
 from tabforge.llm.toxicity import fit_toxicity, score_toxicity
 from tabforge.llm.url_rules import judge_urls
@@ -91,3 +92,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or edited."""
     return leaked_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the documents, each with the more frequent word that it is a variant of; one run in 97 is misprinted first."""
+    counts = count_words(table(spark, folder, "documents"), misprints=97)
+    return spelling_variants(counts).select("word", "form", "root", "n", "n_near", "form_n")
