@@ -20,6 +20,7 @@ from tabforge.llm.spelling import count_words, spelling_variants
 from tabforge.llm.substring_dedup import remove_repeated_spans
 from tabforge.llm.toxicity import fit_toxicity, score_toxicity
 from tabforge.llm.url_rules import judge_urls
+from tabforge.llm.vector_codes import encode_vectors, fit_codebooks, with_group_error
 
 SHARDS = 24
 
@@ -98,3 +99,14 @@ def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Words of the documents, each with the more frequent word that it is a variant of; one run in 97 is misprinted first."""
     counts = count_words(table(spark, folder, "documents"), misprints=97)
     return spelling_variants(counts).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of 16 bytes for each embedding, and how far it is from the vector."""
+    vectors = table(spark, folder, "embeddings")
+    books = fit_codebooks(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = with_group_error(encode_vectors(vectors, books))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", F.col("group_error").alias("label_error"),
+                        F.lit(books.digest()).alias("codebooks_sha256"))
