@@ -21,6 +21,7 @@ from tabforge.llm.substring_dedup import remove_repeated_spans
 from tabforge.llm.toxicity import fit_toxicity, score_toxicity
 from tabforge.llm.url_rules import judge_urls
 from tabforge.llm.vector_codes import encode_vectors, fit_codebooks, with_group_error
+from tabforge.llm.vector_links import near_vectors
 
 SHARDS = 24
 
@@ -110,3 +111,9 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     coded = with_group_error(encode_vectors(vectors, books))
     return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", F.col("group_error").alias("label_error"),
                         F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of each embedding with a cosine of 0.9 or more; of each connected group, the smallest id is kept."""
+    found = near_vectors(table(spark, folder, "embeddings"))
+    return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
