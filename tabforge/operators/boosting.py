@@ -23,10 +23,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import BarrierTaskContext
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.operators.models import training_frame
+from tabforge.operators.metrics import argmax_label
+from tabforge.operators.models import FEATURES, training_frame
 
 TREE_SCHEMA = ("round int, class int, feature array<int>, threshold array<double>, left array<int>, value array<double>, "
                "gain array<double>")
@@ -227,12 +229,12 @@ class Trees:
             margin[:, r["class"]] += value[node]
         return np.hstack([*out, probabilities(margin, self.average)])
 
-    def probability(self, stages: list[int] | None = None) -> Column:
-        """Array of class probabilities, from the columns named by `inputs`."""
+    def probability(self, stages: list[int] | None = None, row: Column | None = None) -> Column:
+        """Array of class probabilities, from the columns named by `inputs` or the fields of `row`."""
         @F.pandas_udf("array<double>")
         def run(table: pd.DataFrame) -> pd.Series:
             return pd.Series(list(self.score(table.to_numpy(float), stages)))
-        return run(F.struct(*[F.col(f"`{c}`").cast("double").alias(c) for c in self.inputs]))
+        return run(F.struct(*[F.col(f"`{c}`").cast("double").alias(c) for c in self.inputs]) if row is None else row)
 
 
 def fit_trees(df: DataFrame, inputs: list[str], label: str, classes: int = 2, settings: TreeSettings = TreeSettings(),
@@ -255,3 +257,40 @@ def fit_prepared(data: DataFrame, inputs: list[str], label: str, classes: int =
     run = _fit(inputs, label, weight, classes, settings, parts)
     found = data.coalesce(parts).mapInArrow(run, TREE_SCHEMA, barrier=parts > 1)
     return Trees([r.asDict() for r in found.collect()], inputs, settings.average)
+
+
+class SoftmaxBoosting:
+    """Boosted trees for named classes on a feature vector; each round grows one tree per class on shared gradients.
+
+    With `balanced`, every class has the same total weight, so that a rare class is not drowned out.
+    """
+
+    def __init__(self, classes: list[str], label: str, settings: TreeSettings = TreeSettings(), balanced: bool = True):
+        self.classes, self.label, self.settings, self.balanced = list(classes), label, settings, balanced
+
+    def fit(self, df: DataFrame) -> SoftmaxBoosting:
+        width = df.select(F.size(vector_to_array(F.col(FEATURES)))).first()[0]
+        self.names = [f"_f{i}" for i in range(width)]
+        counts = dict(df.groupBy(self.label).count().collect())
+        weight = [sum(counts.values()) / len(counts) / counts[k] if self.balanced and k in counts else 1.0 for k in self.classes]
+        place = F.array_position(F.array(*map(F.lit, self.classes)), F.col(self.label))
+        values = vector_to_array(F.col(FEATURES))
+        data = df.where(place > 0).select(*[values[i].alias(n) for i, n in enumerate(self.names)], (place - 1).alias("_class"),
+                                          F.element_at(F.array(*map(F.lit, weight)), place.cast("int")).alias("_weight"))
+        self.trees = fit_trees(data, self.names, "_class", len(self.classes), self.settings, "_weight")
+        return self
+
+    def staged(self, stages: list[int] | None = None) -> Column:
+        """Class probabilities, after each of these numbers of rounds and at the end, side by side."""
+        values = vector_to_array(F.col(FEATURES))
+        return self.trees.probability(stages, F.struct(*[values[i].alias(n) for i, n in enumerate(self.names)]))
+
+    def transform(self, df: DataFrame, prefix: str = "p_") -> DataFrame:
+        """Add a probability per class, named by prefix and lower-case class, and `prediction_label`, the first most likely class."""
+        scored = df.withColumn("_p", self.staged())
+        scored = scored.withColumns({f"{prefix}{k.lower()}": F.col("_p")[i] for i, k in enumerate(self.classes)}).drop("_p")
+        return scored.withColumn("prediction_label", argmax_label([F.col(f"{prefix}{k.lower()}") for k in self.classes], self.classes))
+
+    def importances(self) -> list[float]:
+        """Share of each feature in the gain of all splits."""
+        return list(self.trees.importances().values())
