@@ -8,6 +8,8 @@ faulty readings) with the room catalogue `spaces`.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from tabforge.operators import clean, metrics
 from tabforge.operators.clean import strip_blanks
 from tabforge.plans.common import load
+from tabforge.session import ensure_checkpoint_dir
+from tabforge.streaming import intervals
 
 # Export timestamp formats: ISO and US month/day.
 TIMESTAMP_FORMATS = ["yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm"]
@@ -169,7 +173,7 @@ def occupancy_seasonal_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def seasonal_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Test-period RMSE, MAE and R2 of the seasonal baseline."""
     base = occupancy_seasonal_baseline(spark, folder)
-    return metrics.regression_metrics(base, "actual", "predicted")
+    return metrics.regression_metrics(base, "actual", "predicted").select("n", "rmse", "mae", "r2")
 
 
 def utilization_regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +229,6 @@ def spaces(spark: SparkSession, folder: str) -> DataFrame:
 
 def space_interval_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and peak utilization per room and half hour, with over-capacity flags and capped values."""
-    from tabforge.streaming import intervals
     table = intervals.finish(intervals.interval_table(samples(spark, folder), spaces(spark, folder)))
     return table.select(
         *intervals.KEYS, "mean_utilization", "peak_utilization",
@@ -237,29 +240,26 @@ def space_interval_utilization(spark: SparkSession, folder: str) -> DataFrame:
 LATE_CUTOFF = "2026-01-01 00:00:00"
 
 
-def late_merge(all_samples: DataFrame, catalogue: DataFrame, cutoff: str = LATE_CUTOFF) -> tuple[DataFrame, DataFrame]:
-    """Interval partials from arrivals before `cutoff`, and the table after merging later arrivals.
+def late_merge(all_samples: DataFrame, catalogue: DataFrame, table_dir: str, cutoff: str = LATE_CUTOFF) -> None:
+    """Store the interval table of the samples that arrived before `cutoff` (version 0), then merge later arrivals into it.
 
-    Late rows whose sample_id was already counted (redeliveries) are dropped
-    before merging, so the merged table equals a recompute over all samples.
+    A sample counts where it arrived first, so a redelivered copy changes nothing. The samples are grouped once.
     """
-    from tabforge.streaming import intervals
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    early = all_samples.where(F.col("received_at") < cut)
-    late = all_samples.where(F.col("received_at") >= cut)
-    early_dedup = intervals.dedup_samples(early)
-    before = intervals.partials(intervals.valid_samples(early_dedup, catalogue))
-    new_late = intervals.dedup_samples(late).join(early_dedup.select("sample_id"), "sample_id", "left_anti")
-    delta = intervals.partials(intervals.valid_samples(new_late, catalogue))
-    return before, intervals.merge_partials(before, delta)
+    valid = intervals.valid_samples(all_samples, catalogue).repartition(*intervals.KEYS)
+    once = valid.groupBy(*intervals.KEYS, "sample_id").agg(F.first("occupancy").alias("occupancy"), F.first("capacity").alias("capacity"),
+                                                         (F.min("received_at") >= F.lit(cutoff).cast("timestamp_ntz")).alias("late"))
+    sums = intervals.partials(once, "late").persist()
+    intervals.write_changes(table_dir, sums.where("not late"), 0)
+    intervals.upsert_delta(table_dir, sums.where("late").drop("late"), 1)
+    sums.unpersist()
 
 
 def occupancy_late_merge(spark: SparkSession, folder: str, cutoff: str = LATE_CUTOFF) -> DataFrame:
-    """Intervals whose statistics changed when late samples were merged in."""
-    from tabforge.streaming import intervals
-    before, merged = late_merge(samples(spark, folder), spaces(spark, folder), cutoff)
-    b = intervals.finish(before).alias("b")
-    a = intervals.finish(merged).alias("a")
+    """Intervals whose statistics changed when late samples were merged into the stored table."""
+    table_dir = f"{ensure_checkpoint_dir(spark)}/intervals-{uuid.uuid4().hex}"
+    late_merge(samples(spark, folder), spaces(spark, folder), table_dir, cutoff)
+    b = intervals.finish(intervals.stored_intervals(spark, table_dir, before=1)).alias("b")
+    a = intervals.read_interval_table(spark, table_dir).alias("a")
     joined = a.join(b, intervals.KEYS, "left")
     changed = (F.col("b.n_samples").isNull() | (F.col("a.n_samples") != F.col("b.n_samples"))
                | (F.col("a.mean_occupancy") != F.col("b.mean_occupancy"))
@@ -268,3 +268,54 @@ def occupancy_late_merge(spark: SparkSession, folder: str, cutoff: str = LATE_CU
         *intervals.KEYS, F.coalesce(F.col("b.n_samples"), F.lit(0)).cast("bigint").alias("n_before"),
         F.col("a.n_samples").alias("n_after"), F.col("b.mean_occupancy").alias("mean_before"),
         F.col("a.mean_occupancy").alias("mean_after"), F.col("b.n_samples").isNull().alias("is_new"))
+
+
+# ---------------------------------------------------------------- calendar and the week ahead
+
+PERIOD_FLAGS = {"in_term": "term", "is_break": "break", "is_finals": "finals", "is_summer": "summer"}
+
+
+def add_periods(df: DataFrame, periods: DataFrame, ts: str = "interval_start") -> DataFrame:
+    """Flag each row by the kinds of calendar period that cover its date; periods may overlap, and no row is repeated or lost.
+
+    Periods are spelled out by day and gathered per day first, so rows meet at most one entry.
+    """
+    days = periods.where("starts_on <= ends_on").select("period_kind", F.explode(F.sequence("starts_on", "ends_on")).alias("_day"))
+    flags = days.groupBy("_day").agg(*[F.bool_or(F.col("period_kind") == k).alias(f"_{c}") for c, k in PERIOD_FLAGS.items()])
+    joined = df.join(flags, F.to_date(ts) == F.col("_day"), "left")
+    return joined.select(*df.columns, *[F.coalesce(f"_{c}", F.lit(False)).alias(c) for c in PERIOD_FLAGS])
+
+
+def occupancy_calendar_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Term, break, finals and summer flags of each clean interval."""
+    ci = clean_intervals(exports(spark, folder)).select("location", "interval_start")
+    return add_periods(ci, load(spark, folder, "calendar_periods"))
+
+
+def week_ahead(clean_table: DataFrame, top: int = 3) -> DataFrame:
+    """Predicted utilization of every location for each half hour (06:00 to 23:30) of the seven days after the last interval.
+
+    The prediction is the mean of the same location, weekday and hour, else of the location, else of all; the `top` quietest
+    slots of a day are its best times. Values within 1e-9 count as equal.
+    """
+    cal = add_calendar(clean_table)
+    slot = cal.groupBy("location", "weekday", "hour").agg(F.avg("avg_utilization").alias("_slot"))
+    places = cal.groupBy("location").agg(F.avg("avg_utilization").alias("_own"), F.max("interval_start").alias("_last"),
+                                         F.sum("avg_utilization").alias("_sum"), F.count("avg_utilization").alias("_n")).persist()
+    last, mean = places.agg(F.max("_last"), F.try_divide(F.sum("_sum"), F.sum("_n"))).first()
+    midnight = F.lit(last and str(last.date())).cast("timestamp_ntz")
+    days = places.select("location", "_own", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("_day"))
+    slots = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(35))).alias("_half"))
+    start = midnight + F.make_dt_interval("_day", F.lit(6), F.col("_half") * 30)
+    grid = add_calendar(slots.select("location", "_own", start.alias("interval_start")))
+    p = F.coalesce("_slot", "_own", F.lit(mean).cast("double"))
+    out = grid.join(slot, ["location", "weekday", "hour"], "left").select("location", "interval_start", p.alias("predicted_utilization"))
+    quiet = Window.partitionBy("location", F.to_date("interval_start")).orderBy(F.round("predicted_utilization", 9), "interval_start")
+    known = F.col("predicted_utilization").isNotNull()
+    return out.select("*", F.when(known, band(F.col("predicted_utilization"), LOW_BAND - 1e-9, HIGH_BAND + 1e-9)).alias("band"),
+                      (known & (F.row_number().over(quiet) <= top)).alias("best_time"))
+
+
+def occupancy_week_ahead(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast and best times of each location for the week after the last export."""
+    return week_ahead(clean_intervals(exports(spark, folder)))

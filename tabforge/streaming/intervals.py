@@ -8,14 +8,17 @@ merged table equals a full recompute.
 
 The streaming job reads sample files as they land, deduplicates by
 `sample_id` in checkpointed state, aggregates per (space, interval) in
-update mode and upserts each micro-batch into a versioned Parquet table.
-Every snapshot is written under the micro-batch id (one folder per attempt),
-so a restarted query that replays a batch writes the same rows again: nothing
-is lost or counted twice, and nothing is overwritten.
+update mode and adds the intervals that a micro-batch changed to a stored table.
+Changes are Parquet folders with the micro-batch id as their version (one folder
+per attempt), and a reader takes the newest row of each interval. A restarted
+query that replays a batch writes the same rows again: nothing is lost or counted
+twice, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -28,6 +31,9 @@ SAMPLE_SCHEMA = StructType([
 ])
 
 KEYS = ["space_id", "interval_start"]
+STATISTICS = ["n_samples", "total_occupancy", "peak_occupancy", "capacity"]
+STORED_SCHEMA = ("space_id bigint, interval_start timestamp_ntz, n_samples bigint, total_occupancy bigint, peak_occupancy int, "
+                 "capacity int")
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -48,9 +54,9 @@ def valid_samples(samples: DataFrame, spaces: DataFrame) -> DataFrame:
                   .withColumn("interval_start", interval_start(F.col("sampled_at"))))
 
 
-def partials(samples: DataFrame) -> DataFrame:
-    """Mergeable interval partials (n_samples, total_occupancy, peak_occupancy) per (space, interval)."""
-    return samples.groupBy(*KEYS).agg(
+def partials(samples: DataFrame, *by: str) -> DataFrame:
+    """Mergeable interval partials (n_samples, total_occupancy, peak_occupancy) per (space, interval) and `by`."""
+    return samples.groupBy(*KEYS, *by).agg(
         F.count(F.lit(1)).alias("n_samples"), F.sum("occupancy").cast("bigint").alias("total_occupancy"),
         F.max("occupancy").alias("peak_occupancy"), F.first("capacity").alias("capacity"))
 
@@ -103,52 +109,39 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def snapshot_dirs(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    """Committed snapshots as (batch id, folder name); folders are `batch=<id>-<attempt>` with a _SUCCESS marker."""
+def committed(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the changes written in full; each is `change=<version>-<attempt>` with a _SUCCESS marker."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append((int(name.split("=", 1)[1].split("-", 1)[0]), name))
-    return sorted(out)
+    marker = lambda folder: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    folders = [st.getPath() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith("change=")]
+    return sorted(f.toString() for f in folders if fs.exists(marker(f)))
 
 
-def read_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """Latest committed snapshot (optionally the latest with id < before).
+def write_changes(table_dir: str, changed: DataFrame, version: int) -> None:
+    """Add rows that replace those of the same interval in lower versions. Nothing is rewritten or deleted;
+    a repeated attempt of a version adds the same rows again, which changes nothing."""
+    rows = changed.select(*KEYS, *STATISTICS, F.lit(version).cast("long").alias("version"))
+    rows.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/change={version:012d}-{uuid.uuid4().hex[:12]}")
 
-    A replayed batch leaves more than one attempt folder for its id; they hold
-    the same rows, and the first committed one is read.
-    """
-    snaps = [(i, n) for i, n in snapshot_dirs(spark, table_dir) if before is None or i < before]
-    if not snaps:
-        return None
-    last = max(i for i, _ in snaps)
-    name = min(n for i, n in snaps if i == last)
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}")
 
+def stored_intervals(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """Partials of the stored table: of each interval the row of the highest version, or of the highest one below `before`."""
+    folders = committed(spark, table_dir)
+    if not folders:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    rows = spark.read.schema(STORED_SCHEMA + ", version bigint").parquet(*folders)
+    if before is not None:
+        rows = rows.where(F.col("version") < before)
+    newest = rows.groupBy(*KEYS).agg(F.max_by(F.struct(*STATISTICS), "version").alias("row"))
+    return newest.select(*KEYS, "row.*")
 
-def upsert_batch(table_dir: str):
-    """foreachBatch sink: a new snapshot per micro-batch, in a folder of its own for each attempt.
 
-    The snapshot is the previous one with the updated interval rows replaced.
-    Nothing is overwritten or deleted: a replayed batch writes a new attempt
-    folder with the same rows.
-    """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        import uuid
-        spark = batch.sparkSession
-        prev = read_snapshot(spark, table_dir, before=batch_id)
-        updated = batch.select(*KEYS, "n_samples", "total_occupancy", "peak_occupancy", "capacity")
-        if prev is None:
-            snap = updated
-        else:
-            snap = prev.join(updated.select(*KEYS), KEYS, "left_anti").unionByName(updated)
-        snap.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}")
-    return run
+def upsert_delta(table_dir: str, delta: DataFrame, version: int) -> None:
+    """Fold partials of further samples into the stored table; only the intervals that they touch are written."""
+    touched = stored_intervals(delta.sparkSession, table_dir).join(delta.select(*KEYS), KEYS, "left_semi")
+    write_changes(table_dir, merge_partials(touched, delta), version)
 
 
 def start_interval_stream(spark: SparkSession, source_dir: str, spaces: DataFrame, table_dir: str,
@@ -165,17 +158,12 @@ def start_interval_stream(spark: SparkSession, source_dir: str, spaces: DataFram
                    .parquet(source_dir))
     deduped = stream.dropDuplicates(["sample_id"])
     agg = partials(valid_samples(deduped, spaces))
-    writer = (agg.writeStream.outputMode("update").foreachBatch(upsert_batch(table_dir))
+    writer = (agg.writeStream.outputMode("update").foreachBatch(lambda batch, i: write_changes(table_dir, batch, i))
                  .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_interval_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The interval table as of the latest committed snapshot."""
-    snap = read_snapshot(spark, table_dir)
-    if snap is None:
-        return spark.createDataFrame([], "space_id bigint, interval_start timestamp_ntz, n_samples bigint, "
-                                         "mean_occupancy double, peak_occupancy int, capacity int, "
-                                         "mean_utilization double, peak_utilization double")
-    return finish(snap)
+    """The interval table as of the last change written in full."""
+    return finish(stored_intervals(spark, table_dir))

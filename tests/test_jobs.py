@@ -19,9 +19,12 @@ def test_no_python_udf_in_plans(spark, small_dir, job):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_late_merge_equals_recompute(spark, small_dir):
+def test_late_merge_equals_recompute(spark, small_dir, tmp_path):
     s, sp = occupancy.samples(spark, small_dir), occupancy.spaces(spark, small_dir)
-    _, merged = occupancy.late_merge(s, sp)
+    occupancy.late_merge(s, sp, str(tmp_path))
+    merged = intervals.stored_intervals(spark, str(tmp_path))
+    written = [spark.read.parquet(f).count() for f in intervals.committed(spark, str(tmp_path))]
+    assert len(written) == 2 and written[1] < merged.count()  # the second change holds what late samples touched
     full = intervals.interval_table(s, sp)
     a = {(r.space_id, r.interval_start): (r.n_samples, r.total_occupancy, r.peak_occupancy) for r in merged.collect()}
     b = {(r.space_id, r.interval_start): (r.n_samples, r.total_occupancy, r.peak_occupancy) for r in full.collect()}
