@@ -167,7 +167,7 @@ class CensusEncodingChain:
     that can be saved as Parquet, reloaded and applied to any table.
     """
 
-    BIN_COLUMNS = ["age", "fnlwgt", "hours_per_week"]
+    BIN_COLUMNS = ["age", "fnlwgt", "educational_num", "hours_per_week"]
 
     def __init__(self, label: str = LABEL, tol: float = 0.01, n_categories: int = 10, q_bins: int = 5):
         self.label, self.tol, self.n_categories, self.q_bins = label, tol, n_categories, q_bins
