@@ -252,8 +252,14 @@ def fit_trees(df: DataFrame, inputs: list[str], label: str, classes: int = 2, se
 
 def fit_prepared(data: DataFrame, inputs: list[str], label: str, classes: int = 2, settings: TreeSettings = TreeSettings(),
                  weight: str | None = None) -> Trees:
-    """fit_trees on a training frame of double columns, which the caller keeps for further fits."""
+    """fit_trees on a training frame of double columns, which the caller keeps for further fits.
+
+    Without rows, all classes are equally likely.
+    """
     parts = min(data.rdd.getNumPartitions(), data.sparkSession.sparkContext.defaultParallelism)
+    if not parts or data.isEmpty():
+        blank = {"round": -1, "feature": [-1], "threshold": [0.0], "left": [0], "value": [0.5 if settings.average else 0.0], "gain": [0.0]}
+        return Trees([{**blank, "class": k} for k in range(1 if classes == 2 else classes)], inputs, settings.average)
     run = _fit(inputs, label, weight, classes, settings, parts)
     found = data.coalesce(parts).mapInArrow(run, TREE_SCHEMA, barrier=parts > 1)
     return Trees([r.asDict() for r in found.collect()], inputs, settings.average)

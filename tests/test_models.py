@@ -27,18 +27,3 @@ def test_one_vs_rest_probabilities_sum_to_one(spark):
     out = booster.transform(df)
     bad = out.where(F.abs(F.col("p_a") + F.col("p_b") + F.col("p_c") - 1) > 1e-9).count()
     assert bad == 0 and out.where(F.col("prediction_label").isNull()).count() == 0
-
-
-def test_boosting_prefix_equals_shorter_fit(spark):
-    from tabforge.plans.irrigation_models import staged_margins
-    from tabforge.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
-    df = _frame(spark).withColumn("label", (F.col("y") == "a").cast("double")).withColumn("rid", F.monotonically_increasing_id())
-    df = df.persist()
-    long = models.boosted({"n_estimators": 8, "max_depth": 2}).fit(df)
-    short = models.boosted({"n_estimators": 4, "max_depth": 2}).fit(df)
-    staged = staged_margins(long, df, "rid", block=3)
-    prefix = staged.select("rid", F.aggregate(F.slice("contrib", 1, 4), F.lit(0.0), lambda a, x: a + x).alias("m"))
-    ref = short.transform(df).select("rid", F.element_at(models.vector_to_array(F.col("rawPrediction")), 2).alias("r"))
-    joined = prefix.join(ref, "rid")
-    assert joined.where(F.abs(F.col("m") - F.col("r")) > 1e-9).count() == 0

@@ -39,10 +39,12 @@ def test_function_stage_in_pipeline(spark):
     assert [r.y for r in out.collect()] == [2, 4]
 
 
-def test_adaptive_search_narrows_toward_the_best():
-    trials = tuning.adaptive_search({"a": (0, 100), "b": ("float", 0.0, 1.0)},
-                                    lambda p: -abs(p["a"] - 70) - abs(p["b"] - 0.2), rounds=3, per_round=8)
-    first = [t for t in trials if t["round"] == 1]
-    last = [t for t in trials if t["round"] == 3]
-    assert max(t["score"] for t in last) >= max(t["score"] for t in first) - 1e-9
-    assert len(trials) == 24
+def test_adaptive_search_learns_from_its_scores():
+    space = {"a": (0, 100), "b": ("float", 0.0, 1.0)}
+    far = lambda p, a, b: -abs(p["a"] - a) / 100 - abs(p["b"] - b)
+    one, again, other = (tuning.adaptive_search(space, lambda p, a=a, b=b: far(p, a, b), 25) for a, b in ((80, 0.2), (80, 0.2), (10, 0.9)))
+    assert one == again and all(0 <= t["a"] <= 100 and 0 <= t["b"] <= 1 for t in one)
+    settings = lambda trials: [(t["a"], t["b"]) for t in trials]
+    assert settings(one)[:8] == settings(other)[:8] and settings(one)[8] != settings(other)[8]
+    assert sum(t["score"] for t in one[15:]) / 10 > sum(t["score"] for t in one[:8]) / 8 + 0.1
+    assert max(t["score"] for t in one) > -0.1
