@@ -131,6 +131,41 @@ def test_leaks_in_repeated_edited_copies(spark, every):
     assert sorted(x.doc_id for x in got) == list(range(13))
 
 
+def best_alignment(item, text):
+    """Score of the best local alignment, cell by cell."""
+    best, above = 0.0, [0.0] * (len(text) + 1)
+    for a in item:
+        row = [0.0]
+        for j, b in enumerate(text):
+            row.append(max(0.0, above[j] + (1 if a == b else -0.5), above[j + 1] - 0.5, row[j] - 0.5))
+        above, best = row, max(best, *row)
+    return best / len(item)
+
+
+def test_leaks_equal_alignment_of_all_pairs(spark):
+    """Made-up items, edited in all ways up to and beyond the limit, in texts full of the items' common phrase."""
+    r = random.Random(8)
+    word = lambda: "".join(r.choice("abcdefg") for _ in range(4))
+    phrase = ["which", "of", "the", "following"]
+    items = [(phrase if n > 14 else []) + [word() for _ in range(n)] for n in (4, 5, 7, 9, 12, 15, 20, 40, 76)]
+    texts_ = [phrase + [word() for _ in range(20)] for _ in range(60)]
+    for item in items:
+        for every in (2, 3, 4, 5):
+            swap = [word() if i % every == every - 1 else w for i, w in enumerate(item)]
+            drop = [w for i, w in enumerate(item) if i % every != every - 1]
+            more = [x for i, w in enumerate(item) for x in ([w, word()] if i % every == every - 1 else [w])]
+            double = [x for i, w in enumerate(item) for x in ([w, word(), word()] if i % every == every - 1 else [w])]
+            texts_ += [[word() for _ in range(r.choice([0, 3, 150]))] + x + [word() for _ in range(9)] for x in (swap, drop, more, double)]
+        for _ in range(12):
+            texts_.append([x for w in item for x in r.choice([[w]] * 7 + [[], [word()], [w, word()], [word(), w]])] + [word()])
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = {(x.doc_id, x.item_id): round(x.score, 4) for x in leaked_items(texts(spark, [" ".join(x) for x in texts_]), bench).collect()}
+    want = {(i, j): round(s, 4) for i, t in enumerate(texts_) for j, item in enumerate(items) if (s := best_alignment(item, t)) >= 0.6}
+    assert got == want and len(want) > 100 and sum(s < 0.7 for s in want.values()) > 10
+    with pytest.raises(ValueError):
+        leaked_items(texts(spark, ["a"]), bench, min_score=0.5)
+
+
 def test_toxicity(spark):
     """Made-up insults in made-up prose; held-out texts also have them spelt with gaps."""
     r = random.Random(2)
