@@ -79,6 +79,21 @@ def test_copies_on_many_sites_keep_one_text(spark):
     assert [x.doc_id for x in drop_near_duplicates(spark, lines, "").where("doc_id < 20").collect()] == [0]
 
 
+def test_edited_copies_on_many_sites_keep_one_text(spark):
+    """A made-up text with one line changed in each copy, under a footer that other pages share."""
+    r = random.Random(6)
+    line = lambda: " ".join("".join(r.choice("abcdefg") for _ in range(5)) for _ in range(9))
+    story = [line() for _ in range(30)]
+    copies = ["\n".join([*story[:i], line(), *story[i + 1:]]) for i in range(20)]
+    rows = [(i, x + "\nfooter", f"site{i}") for i, x in enumerate(copies)] + [(i, f"{line()}\nfooter", f"site{i}") for i in range(30, 42)]
+    rows += [(None, None, None), (50, "", "x"), (51, "footer", None), (52, " ".join(line() for _ in range(3000)) + "\nfooter", "y")]
+    lines = drop_boilerplate(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").cache()
+    text = {x.doc_id: x.text for x in lines.collect()}
+    assert [text[i] for i in range(20)] == copies and "footer" not in text[30] + text[51] + text[52]
+    assert [x.text for x in drop_near_duplicates(spark, lines, "").where("doc_id < 20").collect()] == copies[:1]
+    assert drop_boilerplate(spark, lines.limit(0), "").count() == 0
+
+
 def test_listed_and_mined_urls(spark):
     urls = [None, "", "no scheme", "http://A.Org/x?y", "https://example.org/es/1", "https://www.example.org/en/12", "https://example.org/en/2", "http://x.com/fr/", "http://x.com/de/#f",
             "http://notexample.org/es/", "http://org", "ftp://é.net//a://b"] + [f"http://h{i}.example.org/es/{i}" for i in range(50)] + ["http://a.net/es/1", "http://a.net/en/1"]
