@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from tabforge.plans import campaign, census, irrigation, occupancy
+from tabforge.plans import campaign, census, drift, irrigation, occupancy, occupancy_history
 from tabforge.plans.reference import reference_sql
 
 from .conftest import data_root
 from .oracle import compare, duck
 
-MODULES = [campaign, irrigation, census, occupancy]
+MODULES = [campaign, irrigation, census, occupancy, occupancy_history, drift]
 RENAMED = {"stratified_split": "census_stratified_split"}
 
 
