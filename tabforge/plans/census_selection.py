@@ -56,7 +56,7 @@ def adaptive_tree_search(rows: DataFrame, trials: int = 30, seed: int = 42, spac
             rounds=setting["n_trees"], depth=setting["max_depth"], learning_rate=setting["learning_rate"],
             row_share=setting["row_share"], column_share=setting["column_share"], seed=seed))
 
-    folds = [(models.training_frame(coded(train.where(F.col("fold") != k)), boosting.ROWS), coded(train.where(F.col("fold") == k)).persist())
+    folds = [(boosting.tree_frame(coded(train.where(F.col("fold") != k))), coded(train.where(F.col("fold") == k)).persist())
              for k in range(FOLDS)]
 
     def cv_f1(setting: dict) -> float:
@@ -66,7 +66,7 @@ def adaptive_tree_search(rows: DataFrame, trials: int = 30, seed: int = 42, spac
 
     found = tuning.adaptive_search(space, cv_f1, trials, seed=seed)
     best = max(range(len(found)), key=lambda i: (found[i]["score"], -i))
-    data = models.training_frame(coded(train), boosting.ROWS)
+    data = boosting.tree_frame(coded(train))
     test_f1 = f1(coded(test), fit(data, found[best]).probability()[1])
     for frame in (data, train, *(side for fold in folds for side in fold)):
         frame.unpersist()
